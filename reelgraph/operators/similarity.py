@@ -147,7 +147,7 @@ def _block_udf(metric: str, k: int | None, exclude_self: bool, min_score: float
         if left.empty or right.empty:
             return empty
         lk, lf, lv = left["key"].to_numpy(), left["feature"].to_numpy(), left["value"].to_numpy()
-        rk, rf, rv = right["key"].to_numpy(), right["feature"].to_numpy(), right["value"].to_numpy()
+        rk, rf, rv = right["rk"].to_numpy(), right["rf"].to_numpy(), right["rv"].to_numpy()
         if metric == "euclidean":
             lkeys, rkeys, dist = _dense_distances(lk, lf, lv, rk, rf, rv)
             score = 1.0 / (1.0 + dist)
@@ -224,7 +224,7 @@ def blocked_top_k(
     rrows = right.select(
         F.explode(F.sequence(F.lit(0), F.lit(lb - 1))).alias("lb"),
         F.pmod(F.xxhash64("key"), F.lit(rb)).alias("rb"),
-        "key", "feature", F.col("value").cast("double").alias("value"),
+        F.col("key").alias("rk"), F.col("feature").alias("rf"), F.col("value").cast("double").alias("rv"),
     )
     schema = T.StructType(
         [
