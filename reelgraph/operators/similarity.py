@@ -19,8 +19,6 @@ task is bounded by the block sizes, whatever the skew of the features.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -141,7 +139,7 @@ def _select_top(score: np.ndarray, valid: np.ndarray, k: np.ndarray | None):
     return np.nonzero(take)
 
 
-def _block_udf(metric: str, k: int | None, exclude_self: bool, min_score: float | None, key_type: str):
+def _block_udf(metric: str, k: int | None, exclude_self: bool, min_score: float | None, clip):
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"lkey": [], "rkey": [], "score": []})
         if left.empty or right.empty:
@@ -159,6 +157,8 @@ def _block_udf(metric: str, k: int | None, exclude_self: bool, min_score: float
                 score = np.divide(dots, den, out=np.zeros_like(dots), where=den > 0)
             else:
                 score = dots
+            if clip is not None:
+                score = np.clip(score, clip[0], clip[1])
             valid = np.ones_like(score, dtype=bool)
         if min_score is not None:
             valid &= score > min_score
@@ -175,11 +175,6 @@ def _block_udf(metric: str, k: int | None, exclude_self: bool, min_score: float
     return run
 
 
-def _n_blocks(df: DataFrame, key: str, per_block: int) -> int:
-    n = df.select(key).distinct().count()
-    return max(1, math.ceil(n / per_block))
-
-
 def blocked_top_k(
     left: DataFrame,
     right: DataFrame,
@@ -189,42 +184,60 @@ def blocked_top_k(
     exclude_self: bool = False,
     min_score: float | None = 0.0,
     left_extra: DataFrame | None = None,
+    clip: tuple[float, float] | None = None,
+    group: str | None = None,
     keys_per_block: int = 2000,
-    left_blocks: int | None = None,
-    right_blocks: int | None = None,
 ) -> DataFrame:
     """For every left key, the best ``k`` right keys by a similarity score.
 
     ``left`` and ``right`` hold sparse vectors as rows ``(key, feature,
     value)``; keys of both sides share a type (bigint or string), as do
     features.  ``metric`` is ``dot``, ``cosine`` (a zero vector scores 0)
-    or ``euclidean`` (score ``1 / (1 + distance)``).  Only scores strictly
-    above ``min_score`` are kept (``None`` keeps all).  ``left_extra``
-    (``key, extra``) widens the cut of chosen left keys by ``extra``, so a
-    caller can remove that many rows afterwards and still hold ``k``.
-    ``k=None`` keeps every valid pair.
+    or ``euclidean`` (score ``1 / (1 + distance)``); ``clip`` bounds a dot
+    score before ranking.  Only scores strictly above ``min_score`` are
+    kept (``None`` keeps all).  ``left_extra`` (``key, extra``) widens the
+    cut of chosen left keys by ``extra``, so a caller can remove that many
+    rows afterwards and still hold ``k``.  ``k=None`` keeps every valid
+    pair.  With ``group`` (a column of both sides) only keys of the same
+    group are compared, and each group gets its own number of blocks.
 
     Returns ``(lkey, rkey, score)``, at most ``k (+ extra)`` rows per left
     key, best first by score rounded to 9 decimals, ties by ``rkey``.
     """
-    key_type = left.schema["key"].dataType.simpleString()
-    lb = left_blocks or _n_blocks(left, "key", keys_per_block)
-    rb = right_blocks or _n_blocks(right, "key", keys_per_block)
-    lcols = left.select("key", "feature", F.col("value").cast("double").alias("value"))
+    g = group or "_g"
+    lsrc = left if group else left.withColumn("_g", F.lit(0))
+    rsrc = right if group else right.withColumn("_g", F.lit(0))
+    lsrc = lsrc.select(g, "key", "feature", F.col("value").cast("double").alias("value"))
+    rsrc = rsrc.select(g, "key", "feature", F.col("value").cast("double").alias("value"))
+    # Blocks per group from the number of keys on each side: a small table
+    # with one row per group (one row in all without ``group``).
+    sizes = (
+        lsrc.groupBy(g).agg(F.count_distinct("key").alias("nl"))
+        .join(rsrc.groupBy(g).agg(F.count_distinct("key").alias("nr")), g)
+        .select(
+            g,
+            F.ceil(F.col("nl") / keys_per_block).cast("int").alias("lbn"),
+            F.ceil(F.col("nr") / keys_per_block).cast("int").alias("rbn"),
+        )
+    )
+    if group is None:
+        sizes = F.broadcast(sizes)
     if left_extra is not None:
-        lcols = lcols.join(left_extra.select("key", F.col("extra").cast("long")), "key", "left")
-        lcols = lcols.withColumn("extra", F.coalesce("extra", F.lit(0)).cast("long"))
+        extra = left_extra.select("key", F.col("extra").cast("long").alias("extra"))
+        lsrc = lsrc.join(extra, "key", "left").withColumn("extra", F.coalesce("extra", F.lit(0)).cast("long"))
     else:
-        lcols = lcols.withColumn("extra", F.lit(0).cast("long"))
-    lrows = lcols.select(
-        F.pmod(F.xxhash64("key"), F.lit(lb)).alias("lb"),
-        F.explode(F.sequence(F.lit(0), F.lit(rb - 1))).alias("rb"),
+        lsrc = lsrc.withColumn("extra", F.lit(0).cast("long"))
+    lrows = lsrc.join(sizes, g).select(
+        g,
+        F.pmod(F.xxhash64("key"), F.col("lbn")).alias("lb"),
+        F.explode(F.sequence(F.lit(0), F.col("rbn") - 1)).alias("rb"),
         "key", "feature", "value", "extra",
     )
-    rrows = right.select(
-        F.explode(F.sequence(F.lit(0), F.lit(lb - 1))).alias("lb"),
-        F.pmod(F.xxhash64("key"), F.lit(rb)).alias("rb"),
-        F.col("key").alias("rk"), F.col("feature").alias("rf"), F.col("value").cast("double").alias("rv"),
+    rrows = rsrc.join(sizes, g).select(
+        g,
+        F.explode(F.sequence(F.lit(0), F.col("lbn") - 1)).alias("lb"),
+        F.pmod(F.xxhash64("key"), F.col("rbn")).alias("rb"),
+        F.col("key").alias("rk"), F.col("feature").alias("rf"), F.col("value").alias("rv"),
     )
     schema = T.StructType(
         [
@@ -233,13 +246,9 @@ def blocked_top_k(
             T.StructField("score", T.DoubleType()),
         ]
     )
-    fn = _block_udf(metric, k, exclude_self, min_score, key_type)
-    cands = (
-        lrows.groupBy("lb", "rb")
-        .cogroup(rrows.groupBy("lb", "rb"))
-        .applyInPandas(fn, schema)
-    )
-    if k is None or rb == 1:
+    fn = _block_udf(metric, k, exclude_self, min_score, clip)
+    cands = lrows.groupBy(g, "lb", "rb").cogroup(rrows.groupBy(g, "lb", "rb")).applyInPandas(fn, schema)
+    if k is None:
         return cands
     order = [F.round("score", SCORE_DIGITS).desc(), F.col("rkey").asc()]
     if left_extra is None:
