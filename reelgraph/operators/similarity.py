@@ -19,14 +19,22 @@ task is bounded by the block sizes, whatever the skew of the features.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelgraph.functions.ranking import top_n_per_group
 
+# The block scorer runs in Python workers.  Its functions travel with the
+# task (pickled by value), so executors need numpy and pandas but not this
+# package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Scores are compared after rounding to this many decimals, so the
 # summation order inside a block cannot flip a tie.
 SCORE_DIGITS = 9

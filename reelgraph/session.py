@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -58,16 +59,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def use_checkpoint_dir(spark: SparkSession, path: str) -> str:
-    """Set ``spark.checkpoint.dir`` only where it is unset; return the one in force."""
+    """Use ``path`` as the shared folder only where the session names none;
+    return the folder in force.  ``spark.checkpoint.dir`` is fixed when a
+    session starts, so an unset one is supplied through the context."""
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return str(current)
     os.makedirs(path, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
-    return path
+    return str(spark.sparkContext.getCheckpointDir())
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
