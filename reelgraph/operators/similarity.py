@@ -149,9 +149,14 @@ def _select_top(score: np.ndarray, valid: np.ndarray, k: np.ndarray | None):
 
 def _block_udf(metric: str, k: int | None, exclude_self: bool, min_score: float | None, clip):
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"lkey": [], "rkey": [], "score": []})
         if left.empty or right.empty:
-            return empty
+            return pd.DataFrame(
+                {
+                    "lkey": left["key"].iloc[:0].reset_index(drop=True),
+                    "rkey": right["rk"].iloc[:0].reset_index(drop=True),
+                    "score": pd.Series([], dtype="float64"),
+                }
+            )
         lk, lf, lv = left["key"].to_numpy(), left["feature"].to_numpy(), left["value"].to_numpy()
         rk, rf, rv = right["rk"].to_numpy(), right["rf"].to_numpy(), right["rv"].to_numpy()
         if metric == "euclidean":

@@ -73,19 +73,18 @@ class ActionStateStream:
         acts = state.normalize_actions(batch).withColumn("bucket", self.bucket())
         log_path = self.path("log")
         first = not _exists(spark, log_path)
+        # Every bucket the batch names is recomputed, including buckets whose
+        # rows are already logged: a batch replayed after a failure between
+        # the log append and the state writes still repairs its state.
+        # At most ``buckets`` values come back.
+        touched = list(range(self.buckets)) if first else [
+            r[0] for r in acts.select("bucket").distinct().collect()
+        ]
         if not first:
             known = spark.read.parquet(log_path).select("action_id", "bucket")
-            batch_buckets = acts.select("bucket").distinct()
-            known = known.join(F.broadcast(batch_buckets), "bucket", "left_semi")
+            known = known.where(F.col("bucket").isin(touched))
             acts = acts.join(known.select("action_id"), "action_id", "left_anti")
-        acts = acts.cache()
         acts.write.mode("append").partitionBy("bucket").parquet(log_path)
-        if first:
-            touched = list(range(self.buckets))
-        else:
-            # At most ``buckets`` values come back.
-            touched = [r[0] for r in acts.select("bucket").distinct().collect()]
-        acts.unpersist()
         if not touched:
             return
         log = spark.read.parquet(log_path).where(F.col("bucket").isin(touched))
