@@ -37,13 +37,10 @@ def genre_counts(catalog: DataFrame, top: int = 15) -> DataFrame:
 def genre_cooccurrence(catalog: DataFrame, top: int = 10) -> DataFrame:
     """Movies holding both genres, for every ordered pair of the top genres
     (diagonal and zero cells included)."""
-    top_genres = genre_counts(catalog, top).select("genre")
-    pairs = top_genres.alias("a").crossJoin(F.broadcast(top_genres.alias("b"))).select(
-        F.col("a.genre").alias("genre_a"), F.col("b.genre").alias("genre_b")
-    )
-    per_movie = _distinct_items(catalog, "genres_list", "genre").join(
-        F.broadcast(top_genres), "genre", "left_semi"
-    )
+    names = [r["genre"] for r in genre_counts(catalog, top).collect()]  # at most ``top`` names
+    spark = catalog.sparkSession
+    pairs = spark.createDataFrame([(a, b) for a in names for b in names], "genre_a string, genre_b string")
+    per_movie = _distinct_items(catalog, "genres_list", "genre").where(F.col("genre").isin(names))
     co = (
         per_movie.alias("x")
         .join(per_movie.alias("y"), "movie_id")
@@ -142,27 +139,25 @@ def keyword_counts(catalog: DataFrame, top: int = 15) -> DataFrame:
 
 def rating_histogram(catalog: DataFrame, column: str = "vote_average", bins: int = 20) -> DataFrame:
     """Equal-width bins between the column's min and max; the maximum falls
-    in the last bin and empty bins are reported with 0."""
+    in the last bin and empty bins are reported with 0.  The bounds are
+    one-row scalar subqueries; the counts one partial/final aggregate."""
     spark = catalog.sparkSession
     values = catalog.select(F.col(column).alias("x")).where(F.col("x").isNotNull())
-    bounds = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / F.lit(bins)
-    binned = values.crossJoin(F.broadcast(bounds)).select(
-        F.when(F.col("hi") == F.col("lo"), F.lit(1))
-        .otherwise(F.least(F.floor((F.col("x") - F.col("lo")) / width) + 1, F.lit(bins)))
+    lo = values.agg(F.min("x")).scalar()
+    hi = values.agg(F.max("x")).scalar()
+    width = (hi - lo) / F.lit(bins)
+    binned = values.select(
+        F.when(hi == lo, F.lit(1))
+        .otherwise(F.least(F.floor((F.col("x") - lo) / width) + 1, F.lit(bins)))
         .cast("int")
         .alias("bin")
     )
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n_movies"))
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    grid = grid.crossJoin(F.broadcast(bounds)).where(
-        (F.col("hi") != F.col("lo")) | (F.col("bin") == 1)
-    )
-    one_bin = F.col("hi") == F.col("lo")
+    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).where((hi != lo) | (F.col("bin") == 1))
     return grid.join(counts, "bin", "left").select(
         "bin",
-        (F.col("lo") + (F.col("bin") - 1) * width).alias("bin_low"),
-        F.when(one_bin, F.col("hi")).otherwise(F.col("lo") + F.col("bin") * width).alias("bin_high"),
+        (lo + (F.col("bin") - 1) * width).alias("bin_low"),
+        F.when(hi == lo, hi).otherwise(lo + F.col("bin") * width).alias("bin_high"),
         F.coalesce("n_movies", F.lit(0)).cast("bigint").alias("n_movies"),
     )
 
@@ -170,37 +165,31 @@ def rating_histogram(catalog: DataFrame, column: str = "vote_average", bins: int
 def rating_density(catalog: DataFrame, column: str = "vote_average", points: int = 200) -> DataFrame:
     """Gaussian kernel density (Scott's bandwidth) on an even grid from min to max.
 
-    The grid is a fixed ``points`` rows; each grid point sums the kernel
-    over all movies as a partial aggregate, so the movies are never
-    gathered in one place.
-    """
-    spark = catalog.sparkSession
+    Values are first counted per distinct value (a partial aggregate, and
+    exact); each distinct value then spreads its kernel over the grid
+    points with an ``explode`` and the contributions are summed per point.
+    Work is distinct values x grid points, never movies x grid points."""
     values = catalog.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
     stats = values.agg(
         F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n"),
         F.stddev_samp("v").alias("sd"), F.avg("v").alias("mean"),
         F.percentile("v", 0.5).alias("median"),
-    ).withColumn("h", F.col("sd") * F.pow(F.col("n"), F.lit(-0.2)))
-    step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
-    grid = (
-        spark.range(points)
-        .crossJoin(F.broadcast(stats))
-        .select(
-            (F.col("id") + 1).cast("int").alias("point"),
-            (F.col("lo") + F.col("id") * step).alias("x"),
-            "h", "n", "mean", "median",
-        )
-    )
-    norm = F.lit(1.0 / math.sqrt(2 * math.pi))
-    z = (F.col("x") - F.col("v")) / F.col("h")
-    kernel = norm * F.exp(-0.5 * z * z) / F.col("h")
-    dens = (
-        values.crossJoin(F.broadcast(grid))
-        .groupBy("point", "x", "mean", "median", "n")
-        .agg(F.sum(kernel).alias("ksum"))
-    )
+    ).first()  # one row of six numbers
+    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
+    h = stats["sd"] * n ** -0.2 if stats["sd"] is not None else None
+    step = (hi - lo) / (points - 1) if n else 0.0
+    weights = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    spread = weights.select("v", "c", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+    x = F.lit(lo) + (F.col("point") - 1) * F.lit(step)
+    z = (x - F.col("v")) / F.lit(h)
+    kernel = F.col("c") * F.lit(1.0 / math.sqrt(2 * math.pi)) * F.exp(-0.5 * z * z) / F.lit(h)
+    dens = spread.groupBy("point").agg(F.sum(kernel).alias("ksum"))
     return dens.select(
-        "point", "x", (F.col("ksum") / F.col("n")).alias("density"), "mean", "median"
+        F.col("point").cast("int").alias("point"),
+        (F.lit(lo) + (F.col("point") - 1) * F.lit(step)).alias("x"),
+        (F.col("ksum") / F.lit(n)).alias("density"),
+        F.lit(stats["mean"]).alias("mean"),
+        F.lit(stats["median"]).cast("double").alias("median"),
     )
 
 
@@ -288,8 +277,8 @@ def data_profile(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         *[F.count_if(F.col(n).isNull()).alias(f"n{i}") for i, n in enumerate(names)],
     )
-    distinct_rows = raw.distinct().agg(F.count(F.lit(1)).alias("n_distinct"))
-    both = counts.crossJoin(distinct_rows)
+    n_distinct = raw.distinct().agg(F.count(F.lit(1))).scalar()
+    both = counts.withColumn("n_distinct", n_distinct)
     entries = F.array(
         *[F.struct(F.lit(n).alias("column"), F.col(f"n{i}").alias("n_nulls")) for i, n in enumerate(names)]
     )
@@ -305,10 +294,8 @@ def catalog_overview(catalog: DataFrame) -> DataFrame:
         F.max("year").alias("max_year"),
         F.avg("vote_average").alias("avg_rating"),
     )
-    genres = catalog.select(F.explode("genres_list").alias("g")).agg(
-        F.count_distinct("g").alias("n_genres")
-    )
-    return base.crossJoin(genres).select("n_movies", "min_year", "max_year", "n_genres", "avg_rating")
+    n_genres = catalog.select(F.explode("genres_list").alias("g")).agg(F.count_distinct("g")).scalar()
+    return base.withColumn("n_genres", n_genres).select("n_movies", "min_year", "max_year", "n_genres", "avg_rating")
 
 
 def facet_values(catalog: DataFrame, runtime_floor: int = 1, runtime_cap: int = 300) -> DataFrame:
@@ -372,8 +359,8 @@ def featured(catalog: DataFrame, top: int = 5) -> DataFrame:
     lo = top_k(catalog.where(loose), [F.col("vote_average").desc(), F.col("movie_id").asc()], top).withColumn(
         "tier", F.lit("loose")
     )
-    strict_n = s.agg(F.count(F.lit(1)).alias("n_strict"))
-    lo = lo.crossJoin(F.broadcast(strict_n)).where(F.col("n_strict") == 0).drop("n_strict")
+    strict_n = catalog.where(strict).agg(F.count(F.lit(1))).scalar()
+    lo = lo.where(strict_n == 0)
     cols = [F.col("rank").cast("int").alias("rank"), "movie_id", "tier"]
     return s.select(*cols).unionByName(lo.select(*cols))
 
@@ -396,13 +383,11 @@ def top_roi(catalog: DataFrame, top: int = 10) -> DataFrame:
 def weighted_rating(catalog: DataFrame, quantile: float = 0.90, top: int = 10) -> DataFrame:
     """Vote-weighted rating v/(v+m)·R + m/(v+m)·C over movies with at least m votes;
     C and m come from the whole catalog."""
-    stats = catalog.agg(
-        F.avg("vote_average").alias("C"), F.percentile("vote_count", quantile).alias("m")
-    )
-    v, m, r, c = F.col("vote_count"), F.col("m"), F.col("vote_average"), F.col("C")
+    c = catalog.agg(F.avg("vote_average")).scalar()
+    m = catalog.agg(F.percentile("vote_count", quantile)).scalar()
+    v, r = F.col("vote_count"), F.col("vote_average")
     scored = (
-        catalog.crossJoin(F.broadcast(stats))
-        .where(v >= m)
+        catalog.where(v >= m)
         .select("movie_id", (v / (v + m) * r + m / (v + m) * c).alias("score"))
     )
     best = top_k(scored, [F.col("score").desc(), F.col("movie_id").asc()], top)

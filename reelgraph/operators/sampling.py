@@ -40,20 +40,16 @@ def daily_pick(catalog: DataFrame, date: str, min_rating: float = 7.5, min_votes
         F.when(valid, w).alias("w"),
         uniform(seed, F.col("movie_id")).alias("u"),
     )
-    any_valid = keyed.agg(F.count("w").alias("n_valid"))
-    key = F.when(F.col("n_valid") > 0, -F.log("u") / F.col("w")).otherwise(-F.log("u"))
-    ranked = keyed.crossJoin(F.broadcast(any_valid)).select("movie_id", key.alias("k")).where(
-        F.col("k").isNotNull()
-    )
+    n_valid = keyed.agg(F.count("w")).scalar()
+    key = F.when(n_valid > 0, -F.log("u") / F.col("w")).otherwise(-F.log("u"))
+    ranked = keyed.select("movie_id", key.alias("k")).where(F.col("k").isNotNull())
     return ranked.orderBy("k", "movie_id").limit(1).select("movie_id", seed.alias("seed"))
 
 
 def hidden_gem_pick(catalog: DataFrame, seed: int | str = 0, min_rating: float = 7.0, quantile: float = 0.9) -> DataFrame:
     """One uniform draw among well-rated movies below the popularity quantile."""
-    cut = catalog.agg(F.percentile("popularity", quantile).alias("cut"))
-    pool = catalog.crossJoin(F.broadcast(cut)).where(
-        (F.col("vote_average") > min_rating) & (F.col("popularity") < F.col("cut"))
-    )
+    cut = catalog.agg(F.percentile("popularity", quantile)).scalar()
+    pool = catalog.where((F.col("vote_average") > min_rating) & (F.col("popularity") < cut))
     return (
         pool.select("movie_id", uniform(seed, F.col("movie_id")).alias("u"))
         .orderBy("u", "movie_id")
