@@ -392,3 +392,37 @@ def weighted_rating(catalog: DataFrame, quantile: float = 0.90, top: int = 10) -
     )
     best = top_k(scored, [F.col("score").desc(), F.col("movie_id").asc()], top)
     return best.select(F.col("rank").cast("int"), "movie_id", "score")
+
+
+def headline_findings(catalog: DataFrame) -> DataFrame:
+    """The catalog's headline numbers as ``(finding, value)`` text rows:
+    the most common genre, runtime bucket, release year and language; the
+    mean budget, revenue, rating and runtime; the budget-revenue
+    correlation; and the movie with the best return on investment."""
+    spark = catalog.sparkSession
+
+    def modal(df: DataFrame, col: str):
+        row = df.groupBy(col).agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), F.col(col)).first()
+        return None if row is None else str(row[col])
+
+    genres = catalog.select(F.explode(F.array_distinct("genres_list")).alias("genre"))
+    buckets = runtime_buckets(catalog).orderBy(F.col("n_movies").desc(), F.col("bucket")).first()
+    means = catalog.agg(
+        F.avg("budget").alias("b"), F.avg("revenue").alias("r"), F.avg("vote_average").alias("v"),
+        F.avg("runtime").alias("t"),
+        F.try_divide(F.covar_samp("budget", "revenue"), F.stddev_samp("budget") * F.stddev_samp("revenue")).alias("c"),
+    ).first()
+    best = top_roi(catalog, 1).first()
+    rows = [
+        ("most_common_genre", modal(genres, "genre")),
+        ("most_common_runtime_bucket", None if buckets is None else buckets["bucket"]),
+        ("most_common_year", modal(catalog.where(F.col("year").isNotNull()), "year")),
+        ("most_common_language", modal(catalog, "original_language")),
+        ("mean_budget", None if means["b"] is None else repr(float(means["b"]))),
+        ("mean_revenue", None if means["r"] is None else repr(float(means["r"]))),
+        ("mean_rating", None if means["v"] is None else repr(float(means["v"]))),
+        ("mean_runtime", None if means["t"] is None else repr(float(means["t"]))),
+        ("budget_revenue_correlation", None if means["c"] is None else repr(float(means["c"]))),
+        ("best_roi_movie_id", None if best is None else str(best["movie_id"])),
+    ]
+    return spark.createDataFrame(rows, "finding string, value string")

@@ -213,3 +213,7 @@ def hidden_gem_pick(spark: SparkSession, data_dir: str, seed: int | str = 42) ->
 
 def onboarding_slate(spark: SparkSession, data_dir: str, seed: int | str = 42) -> DataFrame:
     return sampling.onboarding_slate(clean_catalog(spark, data_dir), seed)
+
+
+def headline_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.headline_findings(clean_catalog(spark, data_dir))
