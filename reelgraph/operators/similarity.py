@@ -240,16 +240,18 @@ def blocked_top_k(
         lsrc = lsrc.join(extra, "key", "left").withColumn("extra", F.coalesce("extra", F.lit(0)).cast("long"))
     else:
         lsrc = lsrc.withColumn("extra", F.lit(0).cast("long"))
+    # Block ids are ints on both sides: the two sides of a cogroup must
+    # carry keys of one type to meet in the same shuffle partition.
     lrows = lsrc.join(sizes, g).select(
         g,
-        F.pmod(F.xxhash64("key"), F.col("lbn")).alias("lb"),
-        F.explode(F.sequence(F.lit(0), F.col("rbn") - 1)).alias("rb"),
+        F.pmod(F.xxhash64("key"), F.col("lbn")).cast("int").alias("lb"),
+        F.explode(F.sequence(F.lit(0), F.col("rbn") - 1).cast("array<int>")).alias("rb"),
         "key", "feature", "value", "extra",
     )
     rrows = rsrc.join(sizes, g).select(
         g,
-        F.explode(F.sequence(F.lit(0), F.col("lbn") - 1)).alias("lb"),
-        F.pmod(F.xxhash64("key"), F.col("rbn")).alias("rb"),
+        F.explode(F.sequence(F.lit(0), F.col("lbn") - 1).cast("array<int>")).alias("lb"),
+        F.pmod(F.xxhash64("key"), F.col("rbn")).cast("int").alias("rb"),
         F.col("key").alias("rk"), F.col("feature").alias("rf"), F.col("value").alias("rv"),
     )
     schema = T.StructType(

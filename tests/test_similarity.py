@@ -108,3 +108,29 @@ def test_clip_bounds_scores(spark):
     r = spark.createDataFrame([("a", "x", 1.0), ("b", "x", 2.0), ("c", "x", 0.01)], "key string, feature string, value double")
     got = blocked_top_k(l, r, 3, min_score=None, clip=(0.5, 5.0)).collect()
     assert {(x.rkey, x.score) for x in got} == {("a", 5.0), ("b", 5.0), ("c", 0.5)}
+
+
+def test_many_blocks_and_partitions_lose_nothing(spark):
+    # Block ids of both sides must meet in the same shuffle partition
+    # whatever the number of partitions.
+    rng = np.random.default_rng(5)
+    n, nf = 300, 12
+    mat = (rng.random((n, nf)) < 0.4) * rng.random((n, nf))
+    mat[:, 0] = 0.5
+    rows = _rows(mat, list(range(n)), [f"f{j}" for j in range(nf)])
+    df = spark.createDataFrame(rows, "key long, feature string, value double")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "17")
+    try:
+        got = blocked_top_k(df, df, 4, exclude_self=True, keys_per_block=23).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    per_key = {}
+    for r in got:
+        per_key.setdefault(r.lkey, []).append((r.rkey, r.score))
+    assert len(per_key) == n and all(len(v) == 4 for v in per_key.values())
+    dots = mat @ mat.T
+    np.fill_diagonal(dots, -1)
+    for key in range(0, n, 37):
+        exp = sorted(range(n), key=lambda j: (-round(dots[key, j], 9), j))[:4]
+        assert [k for k, _ in sorted(per_key[key], key=lambda t: (-round(t[1], 9), t[0]))] == exp
