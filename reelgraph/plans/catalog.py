@@ -26,6 +26,14 @@ def clean_catalog(spark: SparkSession, data_dir: str, catalog_path: str | None =
     return cat.clean_catalog(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "credits"))
 
 
+def shared_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean catalog written once to the shared folder for a job that
+    reads it several times (text features, title resolution, display
+    fields): the JSON exports are parsed once per job, and a lost executor
+    re-reads the written rows instead of re-parsing."""
+    return clean_catalog(spark, data_dir).checkpoint()
+
+
 def load_catalog(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Read both exports with their schemas, join and clean them, and write
     the clean catalog (replacing any earlier copy)."""

@@ -15,7 +15,7 @@ from reelgraph.functions.ranking import recs_order, top_n_per_group
 from reelgraph.functions.text import ENGLISH_STOP_WORDS
 from reelgraph.operators import content, text
 from reelgraph.operators.similarity import blocked_top_k
-from reelgraph.plans.catalog import clean_catalog
+from reelgraph.plans.catalog import clean_catalog, shared_catalog
 from reelgraph.plans.users import item_feedback, seeds, user_ratings
 from reelgraph.session import work_path
 from reelgraph.sources import user_files as uf
@@ -60,22 +60,22 @@ def batch_content_recommendations(
 ) -> DataFrame:
     """For every user, the ``n`` unseen movies whose overview is most like
     the movies they watched, with display fields; written as a table."""
-    catalog = clean_catalog(spark, data_dir)
-    recs = content.recommend_content(seeds(spark, data_dir), overview_terms(catalog, stop_words), n)
+    catalog = shared_catalog(spark, data_dir)
+    recs = content.recommend_content(seeds(spark, data_dir, catalog), overview_terms(catalog, stop_words), n)
     out = out_path or work_path(spark, "tables", "content_recommendations")
     return write_table(with_display_fields(recs, catalog), out)
 
 
 def recommend_content_enhanced(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    catalog = clean_catalog(spark, data_dir)
-    return content.recommend_content(seeds(spark, data_dir), enhanced_terms(catalog), n)
+    catalog = shared_catalog(spark, data_dir)
+    return content.recommend_content(seeds(spark, data_dir, catalog), enhanced_terms(catalog), n)
 
 
 def recommend_content_reranked(spark: SparkSession, data_dir: str, n: int = 10, pool: int = 50) -> DataFrame:
     """The best ``pool`` content candidates re-ranked by similarity,
     favourite-genre share and rating."""
-    catalog = clean_catalog(spark, data_dir)
-    cands = content.recommend_content(seeds(spark, data_dir), overview_terms(catalog), pool)
+    catalog = shared_catalog(spark, data_dir)
+    cands = content.recommend_content(seeds(spark, data_dir, catalog), overview_terms(catalog), pool)
     return content.rerank(cands.select("user_key", "movie_id", "score"), catalog, favourites(spark, data_dir), n)
 
 
@@ -90,8 +90,8 @@ def weighted_content_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_classic_content(spark: SparkSession, data_dir: str, n: int = 10, pool: int = 30) -> DataFrame:
     """Capped bigram TF-IDF content scores, top ``pool`` re-ranked with genre
     share and rating on the score rounded to three decimals."""
-    catalog = clean_catalog(spark, data_dir)
-    cands = content.recommend_content(seeds(spark, data_dir), classic_terms(catalog), pool)
+    catalog = shared_catalog(spark, data_dir)
+    cands = content.recommend_content(seeds(spark, data_dir, catalog), classic_terms(catalog), pool)
     return content.rerank(
         cands.select("user_key", "movie_id", "score"), catalog, favourites(spark, data_dir), n, round_digits=3
     )
@@ -133,10 +133,10 @@ def taste_profiles(ratings: DataFrame, dislikes: DataFrame, terms: DataFrame, di
 def train_taste_profiles(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Build and store the taste profiles of all rated users (replacing
     the stored ones)."""
-    catalog = clean_catalog(spark, data_dir)
+    catalog = shared_catalog(spark, data_dir)
     terms = enhanced_terms(catalog, max_terms=MAX_TERMS)
-    dislikes = item_feedback(spark, data_dir).where(F.col("signal") == "dislike").select("user_key", "movie_id")
-    prof = taste_profiles(user_ratings(spark, data_dir), dislikes, terms)
+    dislikes = item_feedback(spark, data_dir, catalog).where(F.col("signal") == "dislike").select("user_key", "movie_id")
+    prof = taste_profiles(user_ratings(spark, data_dir, catalog=catalog), dislikes, terms)
     out = out_path or work_path(spark, "models", "taste_profiles")
     return write_table(prof, out)
 
@@ -144,12 +144,12 @@ def train_taste_profiles(spark: SparkSession, data_dir: str, out_path: str | Non
 def recommend_taste(spark: SparkSession, data_dir: str, n: int = 10, profiles: DataFrame | None = None) -> DataFrame:
     """Cosine of items to each user's taste profile; users without a
     profile use the mean of their seed vectors.  Seeds are excluded."""
-    catalog = clean_catalog(spark, data_dir)
+    catalog = shared_catalog(spark, data_dir)
     terms = enhanced_terms(catalog, max_terms=MAX_TERMS)
-    s = seeds(spark, data_dir)
+    s = seeds(spark, data_dir, catalog)
     if profiles is None:
-        dislikes = item_feedback(spark, data_dir).where(F.col("signal") == "dislike").select("user_key", "movie_id")
-        profiles = taste_profiles(user_ratings(spark, data_dir), dislikes, terms)
+        dislikes = item_feedback(spark, data_dir, catalog).where(F.col("signal") == "dislike").select("user_key", "movie_id")
+        profiles = taste_profiles(user_ratings(spark, data_dir, catalog=catalog), dislikes, terms)
     stored = profiles.select(F.col("user_key").alias("key"), F.col("term").alias("feature"), F.col("weight").alias("value"))
     fallback_seeds = s.join(profiles.select("user_key").distinct(), "user_key", "left_anti")
     fallback = content.seed_profiles(fallback_seeds, terms)

@@ -36,13 +36,15 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 # ---- ingestion -------------------------------------------------------------
 
 
-def user_ratings(spark: SparkSession, data_dir: str, with_legacy: bool = False) -> DataFrame:
+def user_ratings(
+    spark: SparkSession, data_dir: str, with_legacy: bool = False, catalog: DataFrame | None = None
+) -> DataFrame:
     """Ratings files as ``(user_key, movie_id, rating)``: titles resolved,
     the larger rating kept when two titles of a user meet in one movie.
     With ``with_legacy`` the legacy ``_feedback.json`` files are read too;
     the ratings file wins where both rate a movie."""
     files = _files(spark, data_dir)
-    catalog = clean_catalog(spark, data_dir)
+    catalog = catalog if catalog is not None else clean_catalog(spark, data_dir)
     main = cat.resolve_titles(uf.rating_entries(files), catalog).groupBy("user_key", "movie_id").agg(
         F.max("rating").alias("rating")
     )
@@ -62,9 +64,10 @@ def ingest_user_ratings(spark: SparkSession, data_dir: str, out_path: str | None
     return write_table(user_ratings(spark, data_dir), out)
 
 
-def item_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_feedback(spark: SparkSession, data_dir: str, catalog: DataFrame | None = None) -> DataFrame:
     entries = uf.feedback_entries(_files(spark, data_dir))
-    return cat.resolve_titles(entries, clean_catalog(spark, data_dir)).select(
+    catalog = catalog if catalog is not None else clean_catalog(spark, data_dir)
+    return cat.resolve_titles(entries, catalog).select(
         "user_key", "movie_id", "signal"
     ).distinct()
 
@@ -135,10 +138,14 @@ def apply_user_actions(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(snapshot, out)
 
 
-def seeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def seeds(
+    spark: SparkSession, data_dir: str, catalog: DataFrame | None = None, watchlists: DataFrame | None = None
+) -> DataFrame:
     """Per user, the final watched titles resolved to catalog movies."""
-    watched = final_watchlists(spark, data_dir).where(F.col("list") == "watched")
-    return cat.resolve_titles(watched, clean_catalog(spark, data_dir)).select("user_key", "movie_id").distinct()
+    lists = watchlists if watchlists is not None else final_watchlists(spark, data_dir)
+    catalog = catalog if catalog is not None else clean_catalog(spark, data_dir)
+    watched = lists.where(F.col("list") == "watched")
+    return cat.resolve_titles(watched, catalog).select("user_key", "movie_id").distinct()
 
 
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,11 +267,13 @@ def feedback_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def build_interactions(spark: SparkSession, data_dir: str, min_rating: float = 3.0) -> DataFrame:
+def build_interactions(
+    spark: SparkSession, data_dir: str, min_rating: float = 3.0, catalog: DataFrame | None = None
+) -> DataFrame:
     """Binary interactions: profile likes plus items rated ``min_rating`` or
     more in the ratings or legacy ratings files."""
     files = _files(spark, data_dir)
-    catalog = clean_catalog(spark, data_dir)
+    catalog = catalog if catalog is not None else clean_catalog(spark, data_dir)
     likes = uf.profiles(files).select("user_key", F.explode("liked_movies").alias("title"))
     rated = uf.rating_entries(files).unionByName(uf.legacy_rating_entries(files))
     good = rated.where(F.col("rating") >= min_rating).select("user_key", "title")
