@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgraph.functions.ranking import top_k
+from reelgraph.operators.factors import dense_index
 
 NUMERIC_COLUMNS = ("budget", "revenue", "runtime", "popularity", "vote_average", "vote_count")
 
@@ -301,9 +302,12 @@ def catalog_overview(catalog: DataFrame) -> DataFrame:
 def facet_values(catalog: DataFrame, runtime_floor: int = 1, runtime_cap: int = 300) -> DataFrame:
     """Sorted distinct genres, languages and actors, plus year and clamped runtime bounds."""
     def listed(facet: str, values: DataFrame) -> DataFrame:
+        # Positions come from a range-partitioned sort and ``zipWithIndex``,
+        # so no single task holds a whole facet (the actor list grows with
+        # the catalog).
         d = values.where(F.col("value").isNotNull()).distinct()
-        w = Window.partitionBy("facet").orderBy(F.col("value").cast("binary"))
-        return d.withColumn("facet", F.lit(facet)).withColumn("pos", F.row_number().over(w))
+        numbered = dense_index(d, "value", "pos0")
+        return numbered.select(F.lit(facet).alias("facet"), (F.col("pos0") + 1).alias("pos"), "value")
 
     genres = listed("genre", catalog.select(F.explode("genres_list").alias("value")))
     langs = listed("language", catalog.select(F.col("original_language").alias("value")))

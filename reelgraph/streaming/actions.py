@@ -40,11 +40,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class ActionStateStream:
     """Keeps the log and the state tables of one action source below ``state_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, state_dir: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, data_dir: str, state_dir: str, buckets: int | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.state_dir = state_dir.rstrip("/")
-        self.buckets = buckets
+        # One bucket per shuffle partition by default: a batch's state work
+        # spreads over as many tasks as the session's other shuffles.
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
@@ -127,7 +129,9 @@ class ActionStateStream:
         return self.spark.read.parquet(self.path(name)).where(F.col("user_key").isNotNull()).drop("bucket")
 
 
-def state_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None, buckets: int = 64) -> ActionStateStream:
+def state_stream(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, buckets: int | None = None
+) -> ActionStateStream:
     """The stream over ``<data_dir>/user_actions.parquet``, run to the end of
     the available input.  Its state lives below the shared folder, under a
     name derived from the source path, so a rerun resumes from its
