@@ -100,14 +100,17 @@ def filter_catalog(
     languages: Sequence[str] = ("en",),
 ) -> DataFrame:
     """Movies within inclusive year and runtime ranges whose language is listed.
-    A null year fails; an empty language list matches nothing."""
+    A null year fails (a WHERE drops null conditions); an empty language
+    list matches nothing.  The plain predicates reach the Parquet scan."""
     langs = list(languages)
+    if not langs:
+        return catalog.where(F.lit(False))
     cond = (
         F.col("year").between(year_from, year_to)
         & F.col("runtime").between(runtime_from, runtime_to)
-        & (F.col("original_language").isin(langs) if langs else F.lit(False))
+        & F.col("original_language").isin(langs)
     )
-    return catalog.where(F.coalesce(cond, F.lit(False)))
+    return catalog.where(cond)
 
 
 def filter_by_cast(catalog: DataFrame, actors: Sequence[str]) -> DataFrame:

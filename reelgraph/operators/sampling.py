@@ -114,7 +114,7 @@ def onboarding_slate(catalog: DataFrame, seed: int | str = 0, size: int = 25) ->
     for i, (_name, quota, cond) in enumerate(steps):
         need = min(before, size) + quota
         part = (
-            keyed.where(F.coalesce(cond, F.lit(False)))
+            keyed.where(cond)
             .orderBy("_u", "movie_id")
             .limit(need)
             .select(F.lit(i).alias("step"), "movie_id", "_u")
