@@ -91,10 +91,14 @@ def read_catalog_csv(spark: SparkSession, movies_csv: str, credits_csv: str) ->
     """Read the catalog exports from CSV.
 
     Quoted fields hold JSON with embedded quotes and newlines, so the reader
-    needs ``multiLine`` and ``"`` as its escape character; the schema is
-    explicit, never inferred.
+    needs ``multiLine`` and ``"`` as its escape character; spaces around a
+    value are data (padded titles) and are kept; the schema is explicit,
+    never inferred.
     """
-    opts = {"header": "true", "multiLine": "true", "escape": '"', "mode": "PERMISSIVE"}
+    opts = {
+        "header": "true", "multiLine": "true", "escape": '"', "mode": "PERMISSIVE",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    }
     movies = spark.read.options(**opts).schema(MOVIES_SCHEMA).csv(movies_csv)
     credits = spark.read.options(**opts).schema(CREDITS_SCHEMA).csv(credits_csv)
     return movies, credits
