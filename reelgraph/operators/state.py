@@ -24,12 +24,19 @@ ACTION_KINDS = (
 
 def normalize_actions(actions: DataFrame) -> DataFrame:
     """Known actions only, one row per ``action_id``, with ``user_key`` and a
-    trimmed, lower-cased ``action``."""
-    deduped = actions.dropDuplicates(["action_id"])
-    return deduped.select(
-        "action_id", "ts", user_key(F.col("user_name")).alias("user_key"),
-        normalized_action(F.col("action")).alias("action"), "title", "rating", "review",
-    ).where(F.col("action").isin(list(ACTION_KINDS)))
+    trimmed, lower-cased ``action``.
+
+    Rows sharing an ``action_id`` are copies of one action, so removing
+    repeated rows is removing repeated ids; ``distinct`` does it with a hash
+    aggregate (keeping the first of each id would need a sort-based one)."""
+    return (
+        actions.select(
+            "action_id", "ts", user_key(F.col("user_name")).alias("user_key"),
+            normalized_action(F.col("action")).alias("action"), "title", "rating", "review",
+        )
+        .where(F.col("action").isin(list(ACTION_KINDS)))
+        .distinct()
+    )
 
 
 def _order(phase: Column, ts: Column, seq: Column) -> Column:
@@ -88,25 +95,39 @@ def apply_user_actions(actions: DataFrame, stored: DataFrame | None = None) -> D
     """
     events = watchlist_events(actions, stored)
     seq = mark_outcomes(events)
-    per_title = seq.groupBy("user_key", "title").agg(
-        F.max_by("kind", "o").alias("last_kind"),
+    # One pass over each title's ordered history: whether it ends in
+    # to_watch and since when, and every time it entered watched (a
+    # successful mark or a stored watched entry).
+    entered_watched = F.col("mark_ok") | (F.col("kind") == "stored_watched")
+    per_title = seq.unionByName(
+        events.where(F.col("kind") == "stored_watched").select(
+            "user_key", "title", "kind", "o", F.lit(None).cast("string").alias("prev_kind"),
+            F.lit(False).alias("entered"), F.lit(False).alias("mark_ok"),
+        ),
+        allowMissingColumns=True,
+    ).groupBy("user_key", "title").agg(
+        F.max_by("kind", F.when(F.col("kind") != "stored_watched", F.col("o"))).alias("last_kind"),
         F.max(F.when(F.col("entered"), F.col("o"))).alias("entered_at"),
+        F.collect_list(F.when(entered_watched, F.col("o"))).alias("watched_at"),
     )
-    to_watch = per_title.where(F.col("last_kind") == "add").select(
-        "user_key", F.lit("to_watch").alias("list"), "title", F.col("entered_at").alias("at")
-    )
+    # clear_history empties watched: only entries after the user's last
+    # clear count.  The join meets one row per (user, title), not the log.
     clears = events.where(F.col("kind") == "clear").groupBy("user_key").agg(F.max("o").alias("cleared_at"))
-    entries = seq.where(F.col("mark_ok")).select("user_key", "title", "o").unionByName(
-        events.where(F.col("kind") == "stored_watched").select("user_key", "title", "o")
-    )
-    watched = (
-        entries.join(clears, "user_key", "left")
-        .where(F.col("cleared_at").isNull() | (F.col("o") > F.col("cleared_at")))
-        .groupBy("user_key", "title")
-        .agg(F.min("o").alias("at"))
-        .select("user_key", F.lit("watched").alias("list"), "title", "at")
+    since = per_title.join(clears, "user_key", "left").select(
+        "user_key", "title", "last_kind", "entered_at",
+        F.array_min(
+            F.filter("watched_at", lambda o: F.col("cleared_at").isNull() | (o > F.col("cleared_at")))
+        ).alias("watched_since"),
     )
-    state = to_watch.unionByName(watched)
+    state = since.select(
+        "user_key", "title",
+        F.explode(
+            F.array(
+                F.struct(F.lit("to_watch").alias("list"), F.when(F.col("last_kind") == "add", F.col("entered_at")).alias("at")),
+                F.struct(F.lit("watched").alias("list"), F.col("watched_since").alias("at")),
+            )
+        ).alias("e"),
+    ).select("user_key", "title", "e.list", "e.at").where(F.col("at").isNotNull())
     w = Window.partitionBy("user_key", "list").orderBy("at", "title")
     return state.select("user_key", "list", "title", F.row_number().over(w).cast("int").alias("pos"))
 
