@@ -38,6 +38,16 @@ def files_of_kind(user_files: DataFrame, pattern: str, exclude: str | None = Non
     )
 
 
+def known_users(user_files: DataFrame) -> DataFrame:
+    """Every user key named by a stored document path, whatever its kind."""
+    keys = F.coalesce(*[
+        F.when(F.col("path").rlike(p), F.regexp_extract("path", p, 1))
+        for p in (SURVEY_FILE, MOVIE_FEEDBACK_FILE, RATINGS_FILE, REVIEWS_FILE, PREFERENCES_FILE,
+                  WATCHLIST_FILE, LEGACY_RATINGS_FILE, PROFILE_FILE)
+    ])
+    return user_files.select(keys.alias("user_key")).where(F.col("user_key").isNotNull()).distinct()
+
+
 def _entries(files: DataFrame) -> DataFrame:
     """Explode a JSON object body into (user_key, key, value) rows; non-objects give nothing."""
     objects = files.where(is_json_object(F.col("doc")))
