@@ -147,7 +147,7 @@ def _select_top(score: np.ndarray, valid: np.ndarray, k: np.ndarray | None):
     return np.nonzero(take)
 
 
-def _block_udf(metric: str, k: int | None, exclude_self: bool, min_score: float | None, clip):
+def _block_udf(metric: str, k: int | None, exclude_self: bool, min_score: float | None, clip, symmetric: bool = False):
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame(
@@ -183,7 +183,16 @@ def _block_udf(metric: str, k: int | None, exclude_self: bool, min_score: float
             extra = left.groupby("key")["extra"].max().reindex(lkeys).to_numpy()
             kk = (k + extra).astype(np.int64)
         rows, cols = _select_top(score, valid, kk)
-        return pd.DataFrame({"lkey": lkeys[rows], "rkey": rkeys[cols], "score": score[rows, cols]})
+        out = pd.DataFrame({"lkey": lkeys[rows], "rkey": rkeys[cols], "score": score[rows, cols]})
+        if symmetric and int(left["lb"].iloc[0]) != int(left["rb"].iloc[0]):
+            # An off-diagonal block pair also answers for the right block's keys.
+            kt = None if k is None else np.full(len(rkeys), k, dtype=np.int64)
+            rows, cols = _select_top(score.T, valid.T, kt)
+            out = pd.concat(
+                [out, pd.DataFrame({"lkey": rkeys[rows], "rkey": lkeys[cols], "score": score.T[rows, cols]})],
+                ignore_index=True,
+            )
+        return out
 
     return run
 
@@ -199,6 +208,7 @@ def blocked_top_k(
     left_extra: DataFrame | None = None,
     clip: tuple[float, float] | None = None,
     group: str | None = None,
+    symmetric: bool = False,
     keys_per_block: int = 2000,
 ) -> DataFrame:
     """For every left key, the best ``k`` right keys by a similarity score.
@@ -213,6 +223,10 @@ def blocked_top_k(
     rows afterwards and still hold ``k``.  ``k=None`` keeps every valid
     pair.  With ``group`` (a column of both sides) only keys of the same
     group are compared, and each group gets its own number of blocks.
+    ``symmetric=True`` says both sides are the same table and the score is
+    symmetric: only block pairs with left block <= right block are scored,
+    and each off-diagonal pair answers for both of its blocks, halving the
+    work (``left_extra`` is not supported then).
 
     Returns ``(lkey, rkey, score)``, at most ``k (+ extra)`` rows per left
     key, best first by score rounded to 9 decimals, ties by ``rkey``.
@@ -242,18 +256,31 @@ def blocked_top_k(
         lsrc = lsrc.withColumn("extra", F.lit(0).cast("long"))
     # Block ids are ints on both sides: the two sides of a cogroup must
     # carry keys of one type to meet in the same shuffle partition.
-    lrows = lsrc.join(sizes, g).select(
-        g,
-        F.pmod(F.xxhash64("key"), F.col("lbn")).cast("int").alias("lb"),
-        F.explode(F.sequence(F.lit(0), F.col("rbn") - 1).cast("array<int>")).alias("rb"),
-        "key", "feature", "value", "extra",
-    )
-    rrows = rsrc.join(sizes, g).select(
-        g,
-        F.explode(F.sequence(F.lit(0), F.col("lbn") - 1).cast("array<int>")).alias("lb"),
-        F.pmod(F.xxhash64("key"), F.col("rbn")).cast("int").alias("rb"),
-        F.col("key").alias("rk"), F.col("feature").alias("rf"), F.col("value").alias("rv"),
-    )
+    if symmetric:
+        if left_extra is not None:
+            raise ValueError("left_extra is not supported with symmetric=True")
+        own = F.pmod(F.xxhash64("key"), F.col("lbn")).cast("int")
+        lrows = lsrc.join(sizes, g).withColumn("lb", own).select(
+            g, "lb", F.explode(F.sequence(F.col("lb"), F.col("lbn") - 1).cast("array<int>")).alias("rb"),
+            "key", "feature", "value", "extra",
+        )
+        rrows = rsrc.join(sizes, g).withColumn("rb", own).select(
+            g, F.explode(F.sequence(F.lit(0), F.col("rb")).cast("array<int>")).alias("lb"), "rb",
+            F.col("key").alias("rk"), F.col("feature").alias("rf"), F.col("value").alias("rv"),
+        )
+    else:
+        lrows = lsrc.join(sizes, g).select(
+            g,
+            F.pmod(F.xxhash64("key"), F.col("lbn")).cast("int").alias("lb"),
+            F.explode(F.sequence(F.lit(0), F.col("rbn") - 1).cast("array<int>")).alias("rb"),
+            "key", "feature", "value", "extra",
+        )
+        rrows = rsrc.join(sizes, g).select(
+            g,
+            F.explode(F.sequence(F.lit(0), F.col("lbn") - 1).cast("array<int>")).alias("lb"),
+            F.pmod(F.xxhash64("key"), F.col("rbn")).cast("int").alias("rb"),
+            F.col("key").alias("rk"), F.col("feature").alias("rf"), F.col("value").alias("rv"),
+        )
     schema = T.StructType(
         [
             T.StructField("lkey", left.schema["key"].dataType),
@@ -261,7 +288,7 @@ def blocked_top_k(
             T.StructField("score", T.DoubleType()),
         ]
     )
-    fn = _block_udf(metric, k, exclude_self, min_score, clip)
+    fn = _block_udf(metric, k, exclude_self, min_score, clip, symmetric)
     cands = lrows.groupBy(g, "lb", "rb").cogroup(rrows.groupBy(g, "lb", "rb")).applyInPandas(fn, schema)
     if k is None:
         return cands

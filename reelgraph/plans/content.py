@@ -101,7 +101,7 @@ def similar_items(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """For each movie the ``n`` others with the most similar metadata text."""
     catalog = clean_catalog(spark, data_dir)
     vectors = text.as_vectors(text.item_terms(text.content_text(catalog, "metadata")))
-    best = blocked_top_k(vectors, vectors, n, metric="dot", exclude_self=True, min_score=0.0)
+    best = blocked_top_k(vectors, vectors, n, metric="dot", exclude_self=True, min_score=0.0, symmetric=True)
     ranked = top_n_per_group(
         best.select(F.col("lkey").alias("movie_id"), F.col("rkey").alias("similar_id"), "score"),
         ["movie_id"], recs_order(item="similar_id"), n,

@@ -134,3 +134,18 @@ def test_many_blocks_and_partitions_lose_nothing(spark):
     for key in range(0, n, 37):
         exp = sorted(range(n), key=lambda j: (-round(dots[key, j], 9), j))[:4]
         assert [k for k, _ in sorted(per_key[key], key=lambda t: (-round(t[1], 9), t[0]))] == exp
+
+
+@pytest.mark.parametrize("k", [3, None])
+def test_symmetric_mode_equals_full(spark, k):
+    rng = np.random.default_rng(9)
+    n, nf = 120, 10
+    mat = (rng.random((n, nf)) < 0.3) * rng.random((n, nf))
+    mat[:40, 0] = 1.0  # a hot feature
+    df = spark.createDataFrame(_rows(mat, list(range(n)), [f"f{j}" for j in range(nf)]), "key long, feature string, value double")
+    for metric in ("dot", "cosine"):
+        full = blocked_top_k(df, df, k, metric=metric, exclude_self=True, keys_per_block=17).collect()
+        half = blocked_top_k(df, df, k, metric=metric, exclude_self=True, keys_per_block=17, symmetric=True).collect()
+        a = sorted((r.lkey, r.rkey, round(r.score, 9)) for r in full)
+        b = sorted((r.lkey, r.rkey, round(r.score, 9)) for r in half)
+        assert a == b
