@@ -31,6 +31,9 @@ from reelgraph.sources.tables import USER_ACTIONS_SCHEMA, read_table, table_path
 
 STATE_TABLES = ("watchlists", "ratings", "feedback", "users")
 
+# Version of the log and state table layout below a state folder.
+STATE_LAYOUT = "v2"
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -138,7 +141,12 @@ def state_stream(
     checkpoint."""
     source = table_path(data_dir, "user_actions")
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    s = ActionStateStream(spark, data_dir, state_dir or work_path(spark, "streams", f"actions-{tag}"), buckets)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The folder names the source, the bucket count and the layout version:
+    # a rerun with the same layout resumes its checkpoint, a different
+    # layout starts its own state instead of mixing with an older one.
+    name = f"actions-{tag}-b{n}-{STATE_LAYOUT}"
+    s = ActionStateStream(spark, data_dir, state_dir or work_path(spark, "streams", name), n)
     s.run(source)
     return s
 
