@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
 import pytest
@@ -93,3 +94,82 @@ def test_rerank_orders_by_blend(spark):
     # 2: 0.25 + 0.3 + 0.18; 1: 0.45 + 0.15 + 0.1; 3: 0.25 + 0 + 0.18
     assert [m for m, _ in got] == [2, 1, 3]
     assert got[0][1] == pytest.approx(0.73)
+
+
+def _favourites(spark, sf01):
+    from reelgraph.sources import user_files as uf
+    from reelgraph.sources.tables import read_table
+
+    return {
+        r.user_key: sorted(set(g for g in r.favorite_genres if g is not None))
+        for r in uf.profiles(read_table(spark, sf01, "user_files")).collect()
+    }
+
+
+def _reranked(recs, genres, rating, favs, n, digits=None):
+    out = {}
+    for user, cands in recs.items():
+        fav = favs.get(user, [])
+        scored = {}
+        for m, s in cands:
+            share = len(set(fav) & set(genres[m])) / len(fav) if fav else 0.0
+            v = 0.5 * s + 0.3 * share + 0.2 * rating[m] / 10
+            # Half-up rounding, as Spark's round.
+            scored[m] = v if digits is None else math.floor(v * 10**digits + 0.5) / 10**digits
+        out[user] = [m for m, _ in bf.top(scored, n)]
+    return out
+
+
+def test_reranked_and_classic_match_bruteforce(spark, sf01, real_inputs):
+    cat, _seeds, texts, by_user = real_inputs
+    rows = cat.select("movie_id", "genres_list", "vote_average").collect()
+    genres = {r.movie_id: r.genres_list for r in rows}
+    rating = {r.movie_id: r.vote_average for r in rows}
+    favs = _favourites(spark, sf01)
+    vectors = bf.tfidf(texts, set(ENGLISH_STOP_WORDS))
+    exp = _reranked(bf.content_recs(by_user, vectors, 50), genres, rating, favs, 10)
+    got = defaultdict(list)
+    for r in sorted(content_jobs.recommend_content_reranked(spark, sf01).collect(), key=lambda r: (r.user_key, r.rank)):
+        got[r.user_key].append(r.movie_id)
+    for user, items in exp.items():
+        assert got.get(user, []) == items, user
+    classic_texts = {r.movie_id: r.text for r in text.classic_content_text(cat).collect()}
+    cvec = bf.tfidf(classic_texts, set(ENGLISH_STOP_WORDS), 2, content_jobs.MAX_TERMS)
+    exp = _reranked(bf.content_recs(by_user, cvec, 30), genres, rating, favs, 10, digits=3)
+    got = defaultdict(list)
+    for r in sorted(content_jobs.recommend_classic_content(spark, sf01).collect(), key=lambda r: (r.user_key, r.rank)):
+        got[r.user_key].append(r.movie_id)
+    for user, items in exp.items():
+        assert got.get(user, []) == items, user
+
+
+def test_recommend_taste_matches_bruteforce(spark, sf01, real_inputs):
+    _cat, _seeds, _texts, by_user = real_inputs
+    prof = defaultdict(dict)
+    for r in content_jobs.train_taste_profiles(spark, sf01).collect():
+        prof[r.user_key][r.term] = r.weight
+    cat = catalog_jobs.clean_catalog(spark, sf01)
+    texts = {r.movie_id: r.text for r in text.content_text(cat, "enhanced").collect()}
+    vectors = bf.tfidf(texts, set(ENGLISH_STOP_WORDS), 1, content_jobs.MAX_TERMS)
+    got = defaultdict(list)
+    for r in sorted(content_jobs.recommend_taste(spark, sf01).collect(), key=lambda r: (r.user_key, r.rank)):
+        got[r.user_key].append(r.movie_id)
+    users = set(prof) | set(by_user)
+    for user in sorted(users):
+        if user in prof:
+            p = prof[user]
+        else:
+            p = defaultdict(float)
+            for m in by_user[user]:
+                for t, w in vectors[m].items():
+                    p[t] += w
+        norm = math.sqrt(sum(v * v for v in p.values()))
+        seen = by_user.get(user, set())
+        scores = {}
+        for m, vec in vectors.items():
+            if m in seen or not norm:
+                continue
+            s = bf.dot(p, vec) / norm
+            if s > 0:
+                scores[m] = s
+        assert got.get(user, []) == [m for m, _ in bf.top(scores, 10)], user
