@@ -1,4 +1,4 @@
-"""Plain-Python versions of the scoring rules, used as references."""
+"""Plain-Python versions of the scoring rules, giving the expected results."""
 
 from __future__ import annotations
 
