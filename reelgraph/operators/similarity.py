@@ -132,14 +132,22 @@ def _dense_distances(lkey, lfeat, lval, rkey, rfeat, rval):
 
 def _select_top(score: np.ndarray, valid: np.ndarray, k: np.ndarray | None):
     """(row, col) of the best k valid entries per row: rounded score
-    descending, then column (right keys are sorted) ascending."""
-    key = np.where(valid, _round_key(score), -np.inf)
+    descending, then column (right keys are sorted) ascending.
+
+    Each row's k-th best value comes from a linear-time partition of the
+    row followed by a sort of only its best ``max k`` entries."""
     if k is None:
         return np.nonzero(valid)
+    key = np.where(valid, _round_key(score), -np.inf)
     nl, nr = key.shape
     kk = np.minimum(k, nr)
-    srt = -np.sort(-key, axis=1)
-    thr = srt[np.arange(nl), np.maximum(kk - 1, 0)]
+    kmax = int(kk.max()) if nl else 0
+    if kmax <= 0:
+        return np.nonzero(np.zeros_like(valid))
+    neg = -key
+    head = np.partition(neg, kmax - 1, axis=1)[:, :kmax] if kmax < nr else neg.copy()
+    head.sort(axis=1)
+    thr = -head[np.arange(nl), np.maximum(kk - 1, 0)]
     gt = key > thr[:, None]
     eq = (key == thr[:, None]) & valid
     room = (kk - gt.sum(axis=1))[:, None]
