@@ -244,46 +244,53 @@ def blocked_top_k(
     rsrc = right if group else right.withColumn("_g", F.lit(0))
     lsrc = lsrc.select(g, "key", "feature", F.col("value").cast("double").alias("value"))
     rsrc = rsrc.select(g, "key", "feature", F.col("value").cast("double").alias("value"))
-    # Blocks per group from the number of keys on each side: a small table
-    # with one row per group (one row in all without ``group``).
-    sizes = (
-        lsrc.groupBy(g).agg(F.count_distinct("key").alias("nl"))
-        .join(rsrc.groupBy(g).agg(F.count_distinct("key").alias("nr")), g)
-        .select(
-            g,
-            F.ceil(F.col("nl") / keys_per_block).cast("int").alias("lbn"),
-            F.ceil(F.col("nr") / keys_per_block).cast("int").alias("rbn"),
-        )
-    )
+    # Blocks per group from the number of keys on each side.  Without
+    # ``group`` these are two scalar subqueries; with it, a small table with
+    # one row per group joined on the group.
     if group is None:
-        sizes = F.broadcast(sizes)
+        nl = lsrc.agg(F.ceil(F.count_distinct("key") / keys_per_block)).scalar()
+        nr = rsrc.agg(F.ceil(F.count_distinct("key") / keys_per_block)).scalar()
+        lsrc = lsrc.withColumn("lbn", F.greatest(nl, F.lit(1)).cast("int")).withColumn("rbn", F.greatest(nr, F.lit(1)).cast("int"))
+        rsrc = rsrc.withColumn("lbn", F.greatest(nl, F.lit(1)).cast("int")).withColumn("rbn", F.greatest(nr, F.lit(1)).cast("int"))
+    else:
+        sizes = (
+            lsrc.groupBy(g).agg(F.count_distinct("key").alias("nl"))
+            .join(rsrc.groupBy(g).agg(F.count_distinct("key").alias("nr")), g)
+            .select(
+                g,
+                F.ceil(F.col("nl") / keys_per_block).cast("int").alias("lbn"),
+                F.ceil(F.col("nr") / keys_per_block).cast("int").alias("rbn"),
+            )
+        )
     if left_extra is not None:
         extra = left_extra.select("key", F.col("extra").cast("long").alias("extra"))
         lsrc = lsrc.join(extra, "key", "left").withColumn("extra", F.coalesce("extra", F.lit(0)).cast("long"))
     else:
         lsrc = lsrc.withColumn("extra", F.lit(0).cast("long"))
+    lsized = lsrc if group is None else lsrc.join(sizes, g)
+    rsized = rsrc if group is None else rsrc.join(sizes, g)
     # Block ids are ints on both sides: the two sides of a cogroup must
     # carry keys of one type to meet in the same shuffle partition.
     if symmetric:
         if left_extra is not None:
             raise ValueError("left_extra is not supported with symmetric=True")
         own = F.pmod(F.xxhash64("key"), F.col("lbn")).cast("int")
-        lrows = lsrc.join(sizes, g).withColumn("lb", own).select(
+        lrows = lsized.withColumn("lb", own).select(
             g, "lb", F.explode(F.sequence(F.col("lb"), F.col("lbn") - 1).cast("array<int>")).alias("rb"),
             "key", "feature", "value", "extra",
         )
-        rrows = rsrc.join(sizes, g).withColumn("rb", own).select(
+        rrows = rsized.withColumn("rb", own).select(
             g, F.explode(F.sequence(F.lit(0), F.col("rb")).cast("array<int>")).alias("lb"), "rb",
             F.col("key").alias("rk"), F.col("feature").alias("rf"), F.col("value").alias("rv"),
         )
     else:
-        lrows = lsrc.join(sizes, g).select(
+        lrows = lsized.select(
             g,
             F.pmod(F.xxhash64("key"), F.col("lbn")).cast("int").alias("lb"),
             F.explode(F.sequence(F.lit(0), F.col("rbn") - 1).cast("array<int>")).alias("rb"),
             "key", "feature", "value", "extra",
         )
-        rrows = rsrc.join(sizes, g).select(
+        rrows = rsized.select(
             g,
             F.explode(F.sequence(F.lit(0), F.col("lbn") - 1).cast("array<int>")).alias("lb"),
             F.pmod(F.xxhash64("key"), F.col("rbn")).cast("int").alias("rb"),
