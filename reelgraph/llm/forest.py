@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgraph.llm.components import components, spread
+from reelgraph.llm.components import components, least_reached, spread
 
 TREES = 8
 # Mean number of distinct vectors in a leaf before overlap.
@@ -113,13 +113,8 @@ def _compare(threshold: float):
         if right is not left:
             links += np.bincount(b[~met], weights=copies[a[~met]], minlength=len(ids))
         order = np.argsort(ids, kind="stable")
-        least = np.argsort(order, kind="stable")
-        while True:
-            before = least.copy()
-            np.minimum.at(least, a, before[b])
-            np.minimum.at(least, b, least[a])
-            if (least == before).all():
-                break
+        rank = np.argsort(order, kind="stable")
+        least = least_reached(rank[a], rank[b], len(ids))[rank]
         out = pd.DataFrame({"a": ids, "b": ids[order[least]], "links": links.astype(np.int64)})
         return out[(out["links"] > 0) | (out["a"] != out["b"])]
 

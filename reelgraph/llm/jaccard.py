@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgraph.llm.components import components, spread
+from reelgraph.llm.components import components, least_reached, spread
 from reelgraph.llm.words import mix, shingle_set
 
 # Shingles that a task sorts at a time; text bytes per bucket of shingles.
@@ -175,14 +175,7 @@ def _compare(percent: int):
             a, b = np.nonzero(near)
             a, b = queries[a], members[b]
             rank = np.argsort(np.argsort(ids, kind="stable"), kind="stable")
-            least = rank.copy()
-            while True:
-                before = least.copy()
-                np.minimum.at(least, a, before[b])
-                np.minimum.at(least, b, least[a])
-                if (least == before).all():
-                    break
-            root = np.argsort(rank, kind="stable")[least]
+            root = np.argsort(rank, kind="stable")[least_reached(rank[a], rank[b], len(ids))[rank]]
         return pd.DataFrame({"a": ids, "b": ids[root]})[ids != ids[root]]
 
     return compare
