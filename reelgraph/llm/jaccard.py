@@ -29,10 +29,14 @@ from reelgraph.llm.words import mix, shingle_set
 # Shingles that a task sorts at a time; text bytes per bucket of shingles.
 BATCH = 2_000_000
 BUCKET_BYTES = 2_000_000
-# Most sets of a group, and most sets compared with a group in one task.
+# Most sets of a group of likely copies, of a group of the matrix, and of those
+# compared with a group in one task.
 GROUP = 64
+WIDE_GROUP = 512
+# Least hashes of a set, each of which puts it into a group of similar sets.
+SKETCH = 6
 QUERIES = 256
-_COLUMNS = 1 << 16
+_COLUMNS = 1 << 14
 
 
 def _needed(n, percent: int):
@@ -57,22 +61,29 @@ def _deal_shingles(width: int, buckets: int):
         first = np.flatnonzero(np.concatenate((np.ones(min(1, len(shingles)), bool), shingles[1:] != shingles[:-1])))
         times = np.diff(np.append(first, len(shingles)))
         known = np.bincount(texts[np.repeat(times > 1, times)], minlength=len(sets))
-        owner = np.where(times > 1, -1, texts[first]).astype(np.int32)
+        owner = np.where(times > 1, len(sets), texts[first])
         shingles = shingles[first]
         bucket = ((shingles >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-        cut = np.flatnonzero(np.diff(bucket)) + 1
+        order = np.argsort(bucket * (len(sets) + 1) + owner, kind="stable")
+        bucket, shingles, owner = bucket[order], shingles[order], owner[order]
+        cut = np.append(0, np.flatnonzero(np.diff(bucket)) + 1)
         batch = int(mix(np.array([ids[0], ids[-1], len(ids)], np.int64).astype(np.uint64)).sum() >> np.uint64(1))
-        parts = [p for p in zip(np.split(bucket, cut), np.split(shingles, cut), np.split(owner, cut)) if len(p[0])]
-        rows = [(int(b[0]), batch, s.astype(np.uint32).tobytes(), o.astype(np.uint16).tobytes(), None) for b, s, o in parts]
-        rows.append((batch % buckets, batch, None, None, np.stack((np.array(ids, np.int64), sizes, known)).tobytes()))
-        return pd.DataFrame(rows, columns=["bucket", "batch", "shingles", "owners", "texts"])
+        rows = []
+        for i, j in zip(cut, np.append(cut[1:], len(bucket))):
+            if i < j:
+                held = np.bincount(owner[i:j], minlength=len(sets) + 1)
+                kind = np.min_scalar_type(held.max())
+                low, high = shingles[i:j].astype(np.uint16), (shingles[i:j] >> np.uint64(16)).astype(np.uint8)
+                rows.append((int(bucket[i]), batch, low.tobytes() + high.tobytes(), held.astype(kind).tobytes(), kind.itemsize, None))
+        rows.append((batch % buckets, batch, None, None, 0, np.stack((np.array(ids, np.int64), sizes, known)).tobytes()))
+        return pd.DataFrame(rows, columns=["bucket", "batch", "shingles", "owners", "width", "texts"])
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, sets, held = [], [], 0
         for frame in frames:
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
                 ids.append(doc_id)
-                sets.append(shingle_set(text, width))
+                sets.append(shingle_set(text, width) if width else np.asarray(text, np.int64).view(np.uint64))
                 held += len(sets[-1])
                 if held >= BATCH or len(ids) == 65_000:
                     yield flush(ids, sets)
@@ -83,21 +94,34 @@ def _deal_shingles(width: int, buckets: int):
     return deal
 
 
+def _times(values: np.ndarray) -> np.ndarray:
+    _, at, times = np.unique(values, return_inverse=True, return_counts=True)
+    return times[at]
+
+
 def _find_repeated(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each batch, how many of a bucket's shingles its texts share with
-    other texts.  The bucket and 32 more bits stand for a shingle: a clash can
-    only let a text through that a later step drops."""
+    """For each batch, which texts share shingles of the bucket with other texts.
+
+    The bucket and 24 more bits stand for a shingle.  As buckets have a fixed
+    size, about one in fifty is taken for another, which can only let a text
+    through that a later step drops."""
     sent = rows[rows["shingles"].notna()]
-    shingles = [np.frombuffer(x, np.uint32) for x in sent["shingles"]]
-    owners = [np.frombuffer(x, np.uint16) for x in sent["owners"]]
     out = [(b, None, t) for b, t in zip(rows["batch"], rows["texts"]) if t is not None]
+    held = [np.frombuffer(x, f"u{w}") for x, w in zip(sent["owners"], sent["width"])]
+    count = np.array([int(h.sum()) for h in held])
+    shingles = [
+        np.frombuffer(x, np.uint16, n).astype(np.uint32) + (np.frombuffer(x, np.uint8, offset=2 * n).astype(np.uint32) << 16)
+        for x, n in zip(sent["shingles"], count)
+    ]
     if shingles:
-        _, at, times = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
-        again = np.split(times[at] > 1, np.cumsum([len(x) for x in shingles])[:-1])
-        for batch, owner, more in zip(sent["batch"], owners, again):
-            held = owner[more & (owner != 65_535)]
-            if len(held):
-                out.append((batch, held.tobytes(), None))
+        at = np.concatenate(shingles)
+        again = np.split(_times(at) > 1, np.cumsum(count)[:-1])
+        for batch, own, more in zip(sent["batch"], held, again):
+            # The last place counts the shingles that the batch holds repeatedly.
+            owner = np.repeat(np.arange(len(own)), own)[more]
+            owner = owner[owner < len(own) - 1]
+            if len(owner):
+                out.append((batch, owner.astype(np.uint16).tobytes(), None))
     return pd.DataFrame(out, columns=["batch", "owners", "texts"])
 
 
@@ -111,11 +135,12 @@ def _count_repeated(rows: pd.DataFrame) -> pd.DataFrame:
 
 def shared_shingles(docs: DataFrame, width: int = 5) -> DataFrame:
     """(doc_id, n_shingles, n_shared): size of each text's shingle set and how
-    many of them other texts have too (at least so many are reported)."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    many of them other texts have too (at least so many are reported).  With a
+    ``width`` of 0, ``text`` holds the sets themselves."""
+    size = F.octet_length("text") if width else F.size("text").cast("long") * 6
+    buckets = (docs.agg(F.sum(size)).first()[0] or 0) // BUCKET_BYTES + 1
     dealt = docs.select("doc_id", "text").mapInPandas(
-        _deal_shingles(width, size // BUCKET_BYTES + 1),
-        "bucket long, batch long, shingles binary, owners binary, texts binary",
+        _deal_shingles(width, buckets), "bucket long, batch long, shingles binary, owners binary, width int, texts binary"
     )
     found = dealt.groupBy("bucket").applyInPandas(_find_repeated, "batch long, owners binary, texts binary")
     return found.groupBy("batch").applyInPandas(_count_repeated, "doc_id long, n_shingles long, n_shared long")
@@ -130,7 +155,7 @@ def _sets(width: int):
                 "doc_id": frame["doc_id"],
                 "n": [len(s) for s in sets],
                 "same": [mix(s).sum().tobytes() + mix(m).sum().tobytes() for s, m in zip(sets, marks)],
-                "least": [int(mix(s).min() >> np.uint64(1)) for s in sets],
+                "least": [[int(mix(s + np.uint64(k)).min() >> np.uint64(1)) for k in range(SKETCH)] for s in sets],
                 "shingles": [s.view(np.int64) for s in sets],
             })
 
@@ -197,15 +222,17 @@ def similar_texts(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFra
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     sizes = shared_shingles(docs, width).checkpoint()
-    left = sizes.where((F.col("n_shingles") > 0) & (F.col("n_shared") * 100 >= F.col("n_shingles") * percent))
-    kept = docs.join(left.select("doc_id"), "doc_id", "left_semi")
+    enough = (F.col("n_shingles") > 0) & (F.col("n_shared") * 100 >= F.col("n_shingles") * percent)
+    kept = docs.join(sizes.where(enough).select("doc_id"), "doc_id", "left_semi")
     found = kept.mapInPandas(
-        _sets(width), "doc_id long, n long, same binary, least long, shingles array<long>"
+        _sets(width), "doc_id long, n long, same binary, least array<long>, shingles array<long>"
     ).checkpoint()
     firsts = found.groupBy("same").agg(F.min("doc_id").alias("set_id")).checkpoint()
     members = found.select("doc_id", "same").join(firsts, "same").select("doc_id", "set_id")
     sets = found.join(firsts.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi")
-    sets = sets.withColumnRenamed("doc_id", "set_id").drop("same")
+    # Without their copies, most of these have no shingles in common with others.
+    left = shared_shingles(sets.select("doc_id", F.col("shingles").alias("text")), 0).where(enough).select("doc_id")
+    sets = sets.join(left, "doc_id", "left_semi").withColumnRenamed("doc_id", "set_id").drop("same").checkpoint()
 
     # The rarest shingles of each set, of those that several sets have.
     held = sets.select("set_id", "n", F.explode("shingles").alias("shingle"))
@@ -218,32 +245,35 @@ def similar_texts(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFra
     rare = rare.where("place <= spare").select("set_id", "shingle").checkpoint()
     sets = sets.join(rare.select("set_id").distinct(), "set_id", "left_semi").checkpoint()
 
-    # Similar sets are likely to agree in their least shingle hash.  The parts
+    # Similar sets are likely to agree in some of their least hashes.  The parts
     # of a large group have its first set in common, which connects them.
-    alike = sets.groupBy("least").agg(F.count("*").alias("many"), F.min("set_id").alias("pivot"))
-    parts = F.ceil(F.col("many") / GROUP)
-    placed = sets.select("set_id", "least").join(alike.where("many > 1").checkpoint(), "least")
-    placed = placed.withColumn("task", F.struct("least", spread(F.col("set_id"), parts).alias("part")))
+    placed = sets.select("set_id", F.posexplode("least").alias("turn", "least"))
+    alike = placed.groupBy("turn", "least").agg(F.count("*").alias("many"), F.min("set_id").alias("pivot"))
+    placed = placed.join(alike.where("many > 1").checkpoint(), ["turn", "least"])
+    part = spread(F.col("set_id"), F.ceil(F.col("many") / GROUP)).alias("part")
+    placed = placed.withColumn("task", F.struct("turn", "least", part))
     shared = placed.select("task", F.col("pivot").alias("set_id")).distinct()
     tasks = placed.select("task", "set_id").union(shared).distinct().withColumn("asks", F.lit(False))
     links = _linked(tasks, sets, percent).checkpoint()
-    joined = sets.select("set_id", "least").join(
+    joined = sets.select("set_id").join(
         components(links).withColumnRenamed("node", "set_id"), "set_id", "left"
     ).withColumn("component", F.coalesce("component", "set_id"))
 
-    # The matrix, with groups that lie within a component.
-    sized = joined.groupBy("component").agg(F.count("*").alias("many")).checkpoint()
-    joined = joined.join(sized, "component")
-    group = F.struct("component", spread(F.col("set_id"), F.ceil(F.col("many") / GROUP)).alias("part"))
+    # The matrix.  Sets that least hashes connect, similar or not, share groups, so
+    # that a large crowd of fairly similar sets has few of them.
+    crowds = components(placed.select(F.col("set_id").alias("a"), F.col("pivot").alias("b")))
+    joined = joined.join(crowds.toDF("set_id", "crowd"), "set_id", "left").withColumn("crowd", F.coalesce("crowd", "set_id"))
+    joined = joined.join(joined.groupBy("crowd").agg(F.count("*").alias("many")).checkpoint(), "crowd")
+    group = F.struct("crowd", spread(F.col("set_id"), F.ceil(F.col("many") / WIDE_GROUP)).alias("part"))
     joined = joined.select("set_id", "component", group.alias("group")).checkpoint()
     cells = rare.join(joined, "set_id")
-    matrix = cells.select("shingle", "group").distinct()
-    open_ = matrix.groupBy("shingle").agg(
-        F.min("group.component").alias("low"), F.max("group.component").alias("high")
-    ).where("low < high").select("shingle").checkpoint()
+    # A set asks the groups that hold one of its shingles in a later component.
+    matrix = cells.groupBy("shingle", "group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    open_ = matrix.groupBy("shingle").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    open_ = open_.where("low < high").select("shingle").checkpoint()
     asked = cells.join(open_, "shingle", "left_semi").select("shingle", "set_id", "component")
-    asked = asked.join(matrix.join(open_, "shingle", "left_semi"), "shingle")
-    asked = asked.where("component < group.component").select("set_id", "group").distinct().checkpoint()
+    asked = asked.join(matrix.join(open_, "shingle", "left_semi").select("shingle", "group", "high").withColumnRenamed("group", "asked"), "shingle")
+    asked = asked.where("component < high").select("set_id", F.col("asked").alias("group")).distinct().checkpoint()
     busy = asked.groupBy("group").agg(F.ceil(F.count("*") / QUERIES).alias("parts")).checkpoint()
     asked = asked.join(busy, "group")
     queries = asked.select(
