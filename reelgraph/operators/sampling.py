@@ -104,17 +104,18 @@ def onboarding_slate(catalog: DataFrame, seed: int | str = 0, size: int = 25) ->
     """
     keyed = catalog.select(
         "movie_id", "vote_average", "vote_count", "popularity", "year", "original_language",
-        uniform(seed, F.col("movie_id")).alias("_u"),
     )
     steps = _strata() + [
         ("top_up", size, (F.col("vote_average") >= 6.5) & (F.col("vote_count") >= 500))
     ]
     candidates = None
     before = 0
-    for i, (_name, quota, cond) in enumerate(steps):
+    for i, (name, quota, cond) in enumerate(steps):
         need = min(before, size) + quota
         part = (
             keyed.where(cond)
+            # Each stratum draws anew, else movies passed over once would be again.
+            .withColumn("_u", uniform(seed, F.lit(name), F.col("movie_id")))
             .orderBy("_u", "movie_id")
             .limit(need)
             .select(F.lit(i).alias("step"), "movie_id", "_u")

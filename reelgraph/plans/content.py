@@ -7,6 +7,8 @@ of the clean catalog; see ``operators.text`` and ``operators.content``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,14 +133,23 @@ def taste_profiles(ratings: DataFrame, dislikes: DataFrame, terms: DataFrame, di
 
 
 def train_taste_profiles(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Build and store the taste profiles of all rated users (replacing
-    the stored ones)."""
+    """Build the taste profiles of all rated users and store them in place of
+    their earlier ones; stored profiles of other users stay."""
     catalog = shared_catalog(spark, data_dir)
     terms = enhanced_terms(catalog, max_terms=MAX_TERMS)
     dislikes = item_feedback(spark, data_dir, catalog).where(F.col("signal") == "dislike").select("user_key", "movie_id")
     prof = taste_profiles(user_ratings(spark, data_dir, catalog=catalog), dislikes, terms)
-    out = out_path or work_path(spark, "models", "taste_profiles")
-    return write_table(prof, out)
+    # One store per source, so that jobs over different inputs don't mix.
+    source = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    out = out_path or work_path(spark, "models", f"taste_profiles-{source}")
+    prof = prof.checkpoint()
+    users = prof.select("user_key").distinct()
+    path = spark._jvm.org.apache.hadoop.fs.Path(out)
+    kept = prof
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        others = spark.read.schema(prof.schema).parquet(out).join(users, "user_key", "left_anti")
+        kept = prof.unionByName(others.checkpoint())
+    return write_table(kept, out).join(users, "user_key", "left_semi")
 
 
 def recommend_taste(spark: SparkSession, data_dir: str, n: int = 10, profiles: DataFrame | None = None) -> DataFrame:

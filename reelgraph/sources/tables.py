@@ -7,6 +7,7 @@ catalog exports may also arrive as CSV, read by ``read_catalog_csv``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MOVIES_SCHEMA = T.StructType(
@@ -87,22 +88,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType, options: dict[str, str]) -> DataFrame:
+    """The columns of ``schema`` by their names in the header, in any order and
+    among others; a value that doesn't fit its type is null."""
+    rows = spark.read.options(**options).csv(path)
+    return rows.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_catalog_csv(spark: SparkSession, movies_csv: str, credits_csv: str) -> tuple[DataFrame, DataFrame]:
     """Read the catalog exports from CSV.
 
     Quoted fields hold JSON with embedded quotes and newlines, so the reader
     needs ``multiLine`` and ``"`` as its escape character; spaces around a
-    value are data (padded titles) and are kept; the schema is explicit,
-    never inferred.
+    value are data (padded titles) and are kept; types are declared, never
+    inferred.
     """
     opts = {
         "header": "true", "multiLine": "true", "escape": '"', "mode": "PERMISSIVE",
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     }
-    movies = spark.read.options(**opts).schema(MOVIES_SCHEMA).csv(movies_csv)
-    credits = spark.read.options(**opts).schema(CREDITS_SCHEMA).csv(credits_csv)
-    return movies, credits
+    return _read_csv(spark, movies_csv, MOVIES_SCHEMA, opts), _read_csv(spark, credits_csv, CREDITS_SCHEMA, opts)
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.options(header="true").schema(RATINGS_SCHEMA).csv(path)
+    return _read_csv(spark, path, RATINGS_SCHEMA, {"header": "true"})

@@ -30,6 +30,9 @@ def files_of_kind(user_files: DataFrame, pattern: str, exclude: str | None = Non
     cond = F.col("path").rlike(pattern)
     if exclude is not None:
         cond = cond & ~F.col("path").rlike(exclude)
+    # A key that a document repeats counts with its last value; by default such a
+    # document would not be parsed at all.
+    user_files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return user_files.where(cond).select(
         F.regexp_extract("path", pattern, 1).alias("user_key"),
         "path",

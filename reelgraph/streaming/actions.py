@@ -32,7 +32,7 @@ from reelgraph.sources.tables import USER_ACTIONS_SCHEMA, read_table, table_path
 STATE_TABLES = ("watchlists", "ratings", "feedback", "users")
 
 # Version of the log and state table layout below a state folder.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -77,7 +77,9 @@ class ActionStateStream:
         spark = self.spark
         acts = state.normalize_actions(batch).withColumn("bucket", self.bucket())
         log_path = self.path("log")
-        first = not _exists(spark, log_path)
+        # Until every state table has been written once, each batch builds them
+        # all: a first batch may have stopped at any point after the log append.
+        first = not _exists(spark, self.path("complete"))
         # Every bucket the batch names is recomputed, including buckets whose
         # rows are already logged: a batch replayed after a failure between
         # the log append and the state writes still repairs its state.
@@ -85,14 +87,15 @@ class ActionStateStream:
         touched = list(range(self.buckets)) if first else [
             r[0] for r in acts.select("bucket").distinct().collect()
         ]
-        if not first:
-            known = spark.read.parquet(log_path).select("action_id", "bucket")
+        if _exists(spark, log_path):
+            # The schema is given, as a log without any known action has no files.
+            known = spark.read.schema(acts.schema).parquet(log_path).select("action_id", "bucket")
             known = known.where(F.col("bucket").isin(touched))
             acts = acts.join(known.select("action_id"), "action_id", "left_anti")
         acts.write.mode("append").partitionBy("bucket").parquet(log_path)
         if not touched:
             return
-        log = spark.read.parquet(log_path).where(F.col("bucket").isin(touched))
+        log = spark.read.schema(acts.schema).parquet(log_path).where(F.col("bucket").isin(touched))
         stored = self.stored().withColumn("bucket", self.bucket()).where(F.col("bucket").isin(touched))
         stored_rows = stored.drop("bucket")
         watch = state.apply_user_actions(log, stored_rows).withColumn("bucket", self.bucket())
@@ -108,6 +111,8 @@ class ActionStateStream:
             users,
         ).withColumn("bucket", self.bucket())
         self._write_buckets(counters, "users", touched)
+        if first:
+            spark.range(1).write.mode("overwrite").parquet(self.path("complete"))
 
     def run(self, source: str, files_per_trigger: int = 1) -> None:
         """Consume every file of ``source`` available now, then stop.  A

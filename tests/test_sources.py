@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from reelgraph.sources.tables import read_catalog_csv, read_ratings_csv, read_table
+from reelgraph.sources.user_files import rating_entries
 
 
 def test_catalog_csv_round_trip(spark, sf001, scratch):
@@ -28,3 +30,18 @@ def test_ratings_csv(spark, scratch):
         f.write("userId,movieId,rating\n1,10,4.5\n1,11,\n2,10,3\n")
     rows = [tuple(r) for r in read_ratings_csv(spark, path).collect()]
     assert rows == [(1, 10, 4.5), (1, 11, None), (2, 10, 3.0)]
+
+
+def test_csv_columns_are_found_by_name(spark, scratch):
+    path = os.path.join(scratch, "shuffled.csv")
+    with open(path, "w") as f:
+        f.write("rating,note,movieId,userId\n4.5,x,10,1\nbad,y,11,2\n")
+    rows = [tuple(r) for r in read_ratings_csv(spark, path).collect()]
+    assert rows == [(1, 10, 4.5), (2, 11, None)]
+
+
+def test_a_repeated_key_counts_with_its_last_value(spark):
+    rows = [("feedback/ann_ratings.json", '{"Up": 2, "Heat": 4, "Up": 5}', datetime(2026, 1, 1))]
+    files = spark.createDataFrame(rows, "path string, body string, modified timestamp")
+    found = {r.title: r.rating for r in rating_entries(files).collect()}
+    assert found == {"Up": 5.0, "Heat": 4.0}
