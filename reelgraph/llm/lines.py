@@ -7,7 +7,8 @@ equal hashes are joined.  The work stays small because
 
 * equal lines are first joined into one, whose earliest place counts;
 * of two lines that differ by one word, either the first or the last half is
-  equal, so only lines that share a half get variants;
+  equal, so only lines that share a half get variants, and only by deleting
+  words outside that half;
 * all lines that become equal by deleting their i-th word are copies of each
   other, as are all variants of a line that equals them: it is enough to
   compare each line with the earliest one under each hash, however many
@@ -16,22 +17,34 @@ equal hashes are joined.  The work stays small because
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelgraph.session import work_path
+
 NEAR_WORDS = 10
 
 
-def _half_keys(line: Column) -> Column:
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows``, written to the shared folder and read again: for the large
+    tables, which take a third of the space of a checkpoint."""
+    path = work_path(rows.sparkSession, "lines", uuid.uuid4().hex)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _half_keys(line: Column, words: Column) -> Column:
     """Hashes of the first and last half of a line, for the length at hand and
-    for one word less, so that they also meet after a word is lost."""
-    words = F.size(F.split(line, " "))
+    for one word less, so that they also meet after a word is lost.  First
+    halves have even places in the array; a repeated half is null."""
+    whole, less = F.floor(words / 2).cast("int"), F.floor((words - 1) / 2).cast("int")
     keys = []
-    for half in (F.floor(words / 2), F.floor((words - 1) / 2)):
-        half = half.cast("int")
-        keys.append(F.xxhash64(F.lit("first"), half, F.call_function("substring_index", line, F.lit(" "), half)))
-        keys.append(F.xxhash64(F.lit("last"), half, F.call_function("substring_index", line, F.lit(" "), -half)))
-    return F.array_distinct(F.array(*keys))
+    for half in (less, F.when(whole > less, whole)):
+        for side in (half, -half):
+            keys.append(F.when(half.isNotNull(), F.xxhash64(side, F.call_function("substring_index", line, F.lit(" "), side))))
+    return F.array(*keys)
 
 
 def _one_edit(a: Column, b: Column) -> Column:
@@ -49,39 +62,52 @@ def repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
 
     Lines are ordered by doc_id and place.  Blank lines never count.
     """
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.where(~F.col("text").rlike(r"^\s*$"))
+    texts = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    texts = texts.where(F.col("text").rlike(r"\S"))
     key = F.struct(F.xxhash64("text").alias("one"), F.xxhash64(F.lit(1), F.col("text")).alias("two"))
     place = F.struct("doc_id", "line")
-    lines = lines.select(place.alias("place"), key.alias("key"), "text")
-    firsts = lines.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("times")).checkpoint()
+    counted = texts.withColumn("words", F.size(F.split("text", " ")))
+    lines = _stored(counted.select(place.alias("place"), key.alias("key"), F.when(
+        F.col("words") >= near_words, _half_keys(F.col("text"), F.col("words"))).alias("halves")))
+    firsts = _stored(lines.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("times")))
 
     # Distinct long lines with half of their words in common with another.
-    halves = lines.select("key", F.explode(F.when(
-        F.size(F.split("text", " ")) >= near_words, _half_keys(F.col("text")))).alias("half")).distinct()
-    shared = halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    open_ = halves.join(shared.select("half"), "half", "left_semi").select("key").distinct()
-    open_ = open_.join(firsts, "key").select("key", F.col("first").alias("place"))
-    words = lines.join(open_, ["key", "place"], "left_semi").select(
-        F.col("place").alias("first"), F.split("text", " ").alias("words")
+    halves = lines.select(F.col("key.one").alias("one"), F.posexplode("halves").alias("side", "half")).where(
+        "half is not null").select("one", "half", (F.col("side") % 2 == 0).alias("start"))
+    shared = halves.groupBy("half").agg(F.min("one").alias("low"), F.max("one").alias("high")).where("low < high")
+    open_ = halves.join(shared.select("half").checkpoint(), "half", "left_semi").groupBy("one").agg(
+        F.max("start").alias("start"), F.max(~F.col("start")).alias("end"))
+    open_ = firsts.withColumn("one", F.col("key.one")).join(open_, "one").select("first.*", "start", "end")
+    words = texts.join(open_.checkpoint(), ["doc_id", "line"]).select(
+        place.alias("first"), F.split("text", " ").alias("words"), "start", "end"
     ).checkpoint()
 
-    rest = lambda i: F.concat(F.slice("words", F.lit(1), i), F.slice("words", i + 2, F.size("words")))
-    variants = words.select("first", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.xxhash64(rest(i)))).alias("at", "hash"))
-    whole = words.select("first", F.lit(-1).alias("at"), F.xxhash64("words").alias("hash"))
-    variants = variants.union(whole).checkpoint()
-    by_place = variants.groupBy("hash", "at").agg(F.min("first").alias("other"), F.count("*").alias("times"))
+    # Only words outside a shared half can differ.
+    half = F.floor((F.size("words") - 1) / 2).cast("int")
+    low = F.when(F.col("end"), 0).otherwise(half)
+    high = F.when(F.col("start"), F.size("words") - 1).otherwise(F.size("words") - 1 - half)
+    # Each word is packed into eight bytes, so that variants are cut from bytes.
+    packed = F.unhex(F.array_join(F.transform("words", lambda w: F.lpad(F.hex(F.xxhash64(w)), 16, "0")), ""))
+    packed = words.select("first", packed.alias("packed"), low.alias("low"), high.alias("high"))
+    rest = lambda i: F.concat(F.substring("packed", F.lit(1), i * 8), F.substring("packed", i * 8 + 9, F.length("packed")))
+    variants = packed.select("first", "low", F.posexplode(F.transform(
+        F.sequence("low", "high"), lambda i: F.xxhash64(rest(i)))).alias("at", "hash"))
+    whole = packed.select("first", F.lit(-1).alias("at"), F.xxhash64("packed").alias("hash"))
+    variants = variants.select("first", (F.col("low") + F.col("at")).alias("at"), "hash").union(whole).checkpoint()
+    # Most variants occur once; the rest are few.
+    often = variants.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1")
+    variants = variants.join(often.select("hash"), "hash", "left_semi").checkpoint()
+    by_place = variants.where("at >= 0").groupBy("hash", "at").agg(F.min("first").alias("other"), F.count("*").alias("times"))
     by_hash = variants.groupBy("hash").agg(
         F.min(F.when(F.col("at") < 0, F.col("first"))).alias("line"),
         F.min(F.when(F.col("at") >= 0, F.col("first"))).alias("shorter"),
     )
-    replaced = variants.join(by_place.where("at >= 0 and times > 1").select("hash", "at", "other"), ["hash", "at"])
+    replaced = variants.join(by_place.where("times > 1").select("hash", "at", "other"), ["hash", "at"])
     added = variants.join(by_hash.where("line is not null and shorter is not null"), "hash").withColumn(
         "other", F.when(F.col("at") < 0, F.col("shorter")).otherwise(F.col("line")))
     earlier = replaced.select("first", "other").union(added.select("first", "other")).where("other < first").distinct()
-    texts = words.select(F.col("first").alias("other"), F.col("words").alias("earlier"))
-    near = earlier.join(words, "first").join(texts, "other").where(_one_edit(F.col("words"), F.col("earlier")))
+    others = words.select(F.col("first").alias("other"), F.col("words").alias("earlier"))
+    near = earlier.join(words, "first").join(others, "other").where(_one_edit(F.col("words"), F.col("earlier")))
     near = near.select("first").distinct().withColumn("near", F.lit(True))
 
     copied = firsts.join(near, "first", "left").where("near or times > 1").checkpoint()
