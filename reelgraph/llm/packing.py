@@ -1,7 +1,10 @@
 """Training sequences packed from documents that retrieve each other.
 
-Documents are dealt into shards, each with an inverted index of its own.  A
-sequence starts with one document and takes in the unused documents that BM25
+Documents are ordered by their rarest terms, and the order is cut into shards of
+about equal size, so that documents with rare terms in common meet, whatever the
+size of the corpus; a group too large for one shard is cut where its next terms
+differ.  Each shard has an inverted index of its own, with the document frequencies
+and the mean length of the whole corpus.  A sequence starts with one document and takes in the unused documents that BM25
 ranks highest for it, until the window is full; the last one is cut there, and
 its rest starts the next sequence.  So only the last sequence of a shard needs
 padding.
@@ -10,6 +13,8 @@ padding.
 from __future__ import annotations
 
 import base64
+import uuid
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,10 +22,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgraph.llm.components import spread
+from reelgraph.session import work_path
 
 WINDOW = 2048
 SHARD_BYTES = 8_000_000
+# Rare terms by which documents are ordered, and documents a shard that are
+# looked at to cut the order.
+RARE, LOOKED_AT = 8, 64
 # Terms of a document that its search uses: those with the highest weight.
 TERMS = 64
 K1, B = 1.2, 0.75
@@ -40,19 +48,69 @@ def encoder(path: str) -> Callable[[str], np.ndarray]:
     return lambda text: np.array(model.encode_ordinary(text), np.uint32)
 
 
+def _vocabulary(path: str) -> int:
+    """One more than the highest id in a file of ranks."""
+    with open(path, "rb") as lines:
+        return max((int(line.split()[1]) for line in lines), default=0) + 1
+
+
+def _held(encoded: DataFrame, kind: str, size: int) -> tuple[np.ndarray, int, int]:
+    """How many documents hold each term, the documents and their tokens."""
+    parts = 16
+    cells = -(-(size + 2) // parts) * parts
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(cells, np.int64)
+        for frame in frames:
+            for ids in frame["ids"]:
+                ids = np.frombuffer(ids, kind)
+                total[np.unique(ids)] += 1
+                total[size : size + 2] += 1, len(ids)
+        yield pd.DataFrame({"part": range(parts), "counts": [x.tobytes() for x in np.split(total, parts)]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(x, np.int64) for x in rows["counts"])
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [total.tobytes()]})
+
+    rows = encoded.select("ids").mapInPandas(count, "part int, counts binary").groupBy("part")
+    rows = rows.applyInPandas(add, "part int, counts binary").toPandas().sort_values("part")
+    total = np.frombuffer(b"".join(rows["counts"]), np.int64) if len(rows) else np.zeros(cells, np.int64)
+    return total[:size], int(total[size]), int(total[size + 1])
+
+
+def _places(ids: pd.Series, ties: pd.Series, kind: str, order: np.ndarray) -> list[bytes]:
+    """Where documents stand in the order of the corpus: by their rarest terms, as
+    places in ``order``, then by ``ties``."""
+    return [
+        np.unique(order[np.frombuffer(x, kind)])[:RARE].astype(">u4").tobytes().ljust(4 * RARE, b"\xff") + int(tie).to_bytes(8, "big", signed=True)
+        for x, tie in zip(ids, ties)
+    ]
+
+
+def _cuts(places: list[bytes], sizes: list[int], shards: int) -> list[bytes]:
+    """The first places of all shards but the first, for shards of equal size."""
+    by_place = sorted(zip(places, sizes))
+    if not by_place:
+        return []
+    ends = np.cumsum([size for _, size in by_place])
+    at = np.searchsorted(ends, ends[-1] * np.arange(1, shards) / shards)
+    return [by_place[k][0] for k in at]
+
+
 class _Index:
-    """BM25 over the documents of a shard."""
+    """BM25 over the documents of a shard, with the weights of terms and the mean
+    length in the whole corpus."""
 
-    def __init__(self, docs: list[np.ndarray]):
+    def __init__(self, docs: list[np.ndarray], weight: np.ndarray, mean: float):
         counted = [np.unique(d, return_counts=True) for d in docs]
         sizes = np.array([len(t) for t, _ in counted])
         terms = np.concatenate([t for t, _ in counted])
         owners = np.repeat(np.arange(len(docs)), sizes)
         times = np.concatenate([c for _, c in counted]).astype(np.float64)
         length = np.array([len(d) for d in docs])
-        gain = times * (K1 + 1) / (times + K1 * (1 - B + B * length / length.mean())[owners])
+        gain = times * (K1 + 1) / (times + K1 * (1 - B + B * length / mean)[owners])
         found, at, held = np.unique(terms, return_inverse=True, return_counts=True)
-        weight = np.log1p((len(docs) - held + 0.5) / (held + 0.5))
+        weight = weight[found]
         order = np.argsort(at, kind="stable")
         self.start = np.concatenate(([0], np.cumsum(held)))
         self.owners, self.scores = owners[order], (gain * weight[at])[order]
@@ -72,7 +130,7 @@ class _Index:
         yield from np.argsort(-total, kind="stable")
 
 
-def _pack(docs: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, int, int]]:
+def _pack(docs: list[np.ndarray], window: int, weight: np.ndarray, mean: float) -> Iterator[tuple[int, int, int, int, int]]:
     """(document, start, length, sequence, offset) of every piece."""
     sequence = 0
     rest = []
@@ -85,7 +143,7 @@ def _pack(docs: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int,
             rest.append((k, whole * window))
     if not rest:
         return
-    index = _Index([docs[k][start:] for k, start in rest])
+    index = _Index([docs[k][start:] for k, start in rest], weight, mean)
     first, used = 0, 0
     seed, done = None, 0
     while True:
@@ -124,21 +182,45 @@ def pack_documents(docs: DataFrame, ranks_path: str, end_id: int = 1, window: in
     empty text is that id alone.  Each id lies in exactly one piece, and no
     sequence is longer than ``window``.  Further columns are ignored.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = size // SHARD_BYTES + 1
+    vocabulary = max(_vocabulary(ranks_path), end_id + 1)
+    kind = "<u2" if vocabulary <= 1 << 16 else "<u4"
+
+    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids = encoder(ranks_path)
+        for frame in frames:
+            frame["ids"] = [np.append(ids(t or ""), np.uint32(end_id)).astype(kind).tobytes() for t in frame.pop("text")]
+            yield frame
+
+    spark = docs.sparkSession
+    path = work_path(spark, "packing", uuid.uuid4().hex)
+    sized = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("tie"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"), "text")
+    sized.mapInPandas(encode, "doc_id long, tie long, size long, ids binary").write.option("compression", "zstd").parquet(path)
+    encoded = spark.read.parquet(path)
+
+    held, count, tokens = _held(encoded, kind, vocabulary)
+    weight, mean = np.log1p((count - held + 0.5) / (held + 0.5)), tokens / max(count, 1)
+    # Terms that one document holds bring none together, so they come last.
+    order = np.empty(vocabulary, np.uint32)
+    order[np.lexsort((held, held < 2))] = np.arange(vocabulary)
+    shards = (encoded.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES + 1
+    cuts: list[bytes] = []
+    if shards > 1:
+        place = F.pandas_udf(lambda ids, ties: pd.Series(_places(ids, ties, kind, order)), "binary")
+        some = encoded.where(F.pmod("tie", F.lit(max(1, count // (LOOKED_AT * shards)))) == 0)
+        seen = some.select(place("ids", "tie").alias("place"), "size").toPandas()
+        cuts = _cuts([bytes(x) for x in seen["place"]], list(seen["size"]), shards)
+    shard_of = F.pandas_udf(lambda ids, ties: pd.Series([bisect_right(cuts, x) for x in _places(ids, ties, kind, order)], dtype="int64"), "long")
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id")
-        encode = encoder(ranks_path)
-        ids = [np.append(encode(t or ""), np.uint32(end_id)) for t in rows["text"]]
+        ids = [np.frombuffer(x, kind) for x in rows["ids"]]
         names, shard = rows["doc_id"].to_numpy(), int(rows["shard"].iloc[0])
         out = [
             (names[k], start, length, ids[k][start : start + length].astype("<u4").tobytes(), len(ids[k]), (shard << 32) + sequence, offset)
-            for k, start, length, sequence, offset in _pack(ids, window)
+            for k, start, length, sequence, offset in _pack(ids, window, weight, mean)
         ]
         return pd.DataFrame(out, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    dealt = docs.select("doc_id", "text", spread(F.col("doc_id"), F.lit(shards)).alias("shard"))
-    return dealt.groupBy("shard").applyInPandas(
+    return encoded.select("doc_id", "ids", shard_of("ids", "tie").alias("shard")).groupBy("shard").applyInPandas(
         pack, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )
