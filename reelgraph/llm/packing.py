@@ -29,8 +29,6 @@ SHARD_BYTES = 8_000_000
 # Rare terms by which documents are ordered, and documents a shard that are
 # looked at to cut the order.
 RARE, LOOKED_AT = 8, 64
-# Terms of a document that its search uses: those with the highest weight.
-TERMS = 64
 K1, B = 1.2, 0.75
 # How byte-level BPE vocabularies split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -99,7 +97,10 @@ def _cuts(places: list[bytes], sizes: list[int], shards: int) -> list[bytes]:
 
 class _Index:
     """BM25 over the documents of a shard, with the weights of terms and the mean
-    length in the whole corpus."""
+    length in the whole corpus.
+
+    A search adds up the scores of all terms of its document.  Those that many
+    documents hold have a row of a table each, the others a list."""
 
     def __init__(self, docs: list[np.ndarray], weight: np.ndarray, mean: float):
         counted = [np.unique(d, return_counts=True) for d in docs]
@@ -110,20 +111,26 @@ class _Index:
         length = np.array([len(d) for d in docs])
         gain = times * (K1 + 1) / (times + K1 * (1 - B + B * length / mean)[owners])
         found, at, held = np.unique(terms, return_inverse=True, return_counts=True)
-        weight = weight[found]
+        scores = gain * weight[found][at]
+        common = held > len(docs) / 8
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.table = np.zeros((common.sum(), len(docs)), np.float32)
+        self.table[self.row[at[common[at]]], owners[common[at]]] = scores[common[at]]
         order = np.argsort(at, kind="stable")
         self.start = np.concatenate(([0], np.cumsum(held)))
-        self.owners, self.scores = owners[order], (gain * weight[at])[order]
-        self.terms, self.weight = np.split(at, np.cumsum(sizes)[:-1]), weight
+        self.owners, self.scores = owners[order], scores[order]
+        self.terms = np.split(at, np.cumsum(sizes)[:-1])
         self.free = np.ones(len(docs), bool)
 
     def neighbours(self, doc: int) -> Iterator[int]:
         """The free documents, best first."""
         terms = self.terms[doc]
-        terms = terms[np.argsort(-self.weight[terms], kind="stable")[:TERMS]]
-        spans = [slice(self.start[t], self.start[t + 1]) for t in terms]
-        owners = np.concatenate([self.owners[s] for s in spans])
-        total = np.bincount(owners, np.concatenate([self.scores[s] for s in spans]), len(self.free))
+        rows = self.row[terms]
+        total = self.table[rows[rows >= 0]].sum(axis=0).astype(np.float64)
+        spans = [slice(self.start[t], self.start[t + 1]) for t in terms[rows < 0]]
+        if spans:
+            owners = np.concatenate([self.owners[s] for s in spans])
+            total += np.bincount(owners, np.concatenate([self.scores[s] for s in spans]), len(total))
         total[~self.free] = -1
         best = np.argpartition(-total, min(32, len(total) - 1))[:32]
         yield from best[np.lexsort((best, -total[best]))]
