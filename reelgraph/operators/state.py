@@ -198,3 +198,47 @@ def user_counters(watchlists: DataFrame, ratings: DataFrame, users: DataFrame |
             "mean_rating",
         )
     )
+
+
+def _last_by_name(entries: Column, value: str) -> Column:
+    """A list of (name, value) as a map: entries with a null are left out, and the
+    last one of a repeated name counts."""
+    kept = F.filter(entries, lambda e: e["name"].isNotNull() & e[value].isNotNull())
+    names = F.reverse(F.transform(kept, lambda e: e["name"]))
+    return F.map_from_entries(F.filter(kept, lambda e, i: F.array_position(names, e["name"]) == F.size(kept) - i))
+
+
+def latest_profiles(edits: DataFrame, saves: DataFrame) -> DataFrame:
+    """One row per user with the latest saved value of each profile field.
+
+    ``saves`` are the stored files (``user_files.profile_saves``).  A null field
+    was not part of a save.  On equal times an edit beats a file, and a higher
+    ``edit_id`` a lower one, so neither the order nor repeats of edits matter.
+    ``pref_timestamp`` belongs to the attribute preferences that count."""
+    edited = edits.select(
+        user_key(F.col("user_name")).alias("user_key"),
+        "ts",
+        F.filter("liked_movies", lambda t: t.isNotNull()).alias("liked_movies"),
+        F.filter("favorite_genres", lambda t: t.isNotNull()).alias("favorite_genres"),
+        "onboarding_complete",
+        _last_by_name(F.col("attribute_preferences"), "score").alias("attribute_preferences"),
+        _last_by_name(F.col("mood_preferences"), "chosen").alias("mood_preferences"),
+        F.date_trunc("second", "ts").cast("timestamp_ntz").alias("pref_timestamp"),
+        "edit_id",
+    )
+    # Files have no edit_id: null comes before any other.
+    every = edited.unionByName(saves, allowMissingColumns=True)
+
+    def latest(field: str, value: Column | None = None) -> Column:
+        order = F.when(F.col(field).isNotNull(), F.struct("ts", "edit_id"))
+        return F.max_by(F.col(field) if value is None else value, order)
+
+    no_strings = F.array().cast("array<string>")
+    return every.groupBy("user_key").agg(
+        F.coalesce(latest("liked_movies"), no_strings).alias("liked_movies"),
+        F.coalesce(latest("favorite_genres"), no_strings).alias("favorite_genres"),
+        F.coalesce(latest("onboarding_complete"), F.lit(False)).alias("onboarding_complete"),
+        F.coalesce(latest("attribute_preferences"), F.create_map().cast("map<string,bigint>")).alias("attribute_preferences"),
+        F.coalesce(latest("mood_preferences"), F.create_map().cast("map<string,boolean>")).alias("mood_preferences"),
+        latest("attribute_preferences", F.col("pref_timestamp")).alias("pref_timestamp"),
+    )

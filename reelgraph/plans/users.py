@@ -87,6 +87,13 @@ def ingest_user_profiles(spark: SparkSession, data_dir: str, out_path: str | Non
     return write_table(uf.profiles(_files(spark, data_dir)), out)
 
 
+def upsert_profiles(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Merge the log of profile edits into the stored profiles and write the result."""
+    out = out_path or work_path(spark, "tables", "merged_profiles")
+    edits = read_table(spark, data_dir, "profile_edits")
+    return write_table(state.latest_profiles(edits, uf.profile_saves(_files(spark, data_dir))), out)
+
+
 def ingest_reviews(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     out = out_path or work_path(spark, "tables", "reviews")
     return write_table(uf.reviews(_files(spark, data_dir)), out)

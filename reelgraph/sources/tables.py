@@ -69,12 +69,28 @@ USER_ACTIONS_SCHEMA = T.StructType(
     ]
 )
 
+PROFILE_EDITS_SCHEMA = T.StructType(
+    [
+        T.StructField("edit_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_name", T.StringType()),
+        T.StructField("liked_movies", T.ArrayType(T.StringType())),
+        T.StructField("favorite_genres", T.ArrayType(T.StringType())),
+        T.StructField("onboarding_complete", T.BooleanType()),
+        T.StructField("attribute_preferences", T.ArrayType(T.StructType(
+            [T.StructField("name", T.StringType()), T.StructField("score", T.LongType())]))),
+        T.StructField("mood_preferences", T.ArrayType(T.StructType(
+            [T.StructField("name", T.StringType()), T.StructField("chosen", T.BooleanType())]))),
+    ]
+)
+
 SCHEMAS = {
     "movies": MOVIES_SCHEMA,
     "credits": CREDITS_SCHEMA,
     "ratings": RATINGS_SCHEMA,
     "user_files": USER_FILES_SCHEMA,
     "user_actions": USER_ACTIONS_SCHEMA,
+    "profile_edits": PROFILE_EDITS_SCHEMA,
 }
 
 

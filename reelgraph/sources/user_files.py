@@ -175,6 +175,31 @@ def profiles(user_files: DataFrame) -> DataFrame:
     )
 
 
+def profile_saves(user_files: DataFrame) -> DataFrame:
+    """Profile and preferences files as saves, one row per file: user_key, the
+    time it was modified, and its fields.  Fields that a file lacks are null, and
+    so are all fields of an empty or corrupt file."""
+    prof = files_of_kind(user_files, PROFILE_FILE, exclude=r"_preferences\.json$").withColumn("kind", F.lit("profile"))
+    files = prof.union(files_of_kind(user_files, PREFERENCES_FILE).withColumn("kind", F.lit("preferences")))
+
+    def field(kind: str, name: str, type_: str) -> Column:
+        of_kind = (F.col("kind") == kind) & is_json_object(F.col("doc"))
+        return F.when(of_kind, F.try_variant_get("doc", f"$.{name}", type_))
+
+    return files.select(
+        "user_key",
+        F.col("modified").alias("ts"),
+        F.filter(field("profile", "liked_movies", "array<string>"), lambda t: t.isNotNull()).alias("liked_movies"),
+        F.filter(field("profile", "favorite_genres", "array<string>"), lambda t: t.isNotNull()).alias("favorite_genres"),
+        field("profile", "onboarding_complete", "boolean").alias("onboarding_complete"),
+        field("preferences", "attribute_preferences", "map<string,bigint>").alias("attribute_preferences"),
+        field("preferences", "mood_preferences", "map<string,boolean>").alias("mood_preferences"),
+        F.try_to_timestamp(field("preferences", "timestamp", "string"), F.lit("yyyy-MM-dd HH:mm:ss"))
+        .cast("timestamp_ntz")
+        .alias("pref_timestamp"),
+    )
+
+
 def reviews(user_files: DataFrame) -> DataFrame:
     """Review entries as (user_key, title, text, rating, review_date); entries
     that are not objects are skipped."""

@@ -8,9 +8,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from reelgraph.operators import catalog as cat
+from reelgraph.operators import state
 from reelgraph.plans import catalog as catalog_jobs
 from reelgraph.sources import user_files as uf
-from reelgraph.sources.tables import read_table
+from reelgraph.sources.tables import SCHEMAS, read_table
 
 T0 = dt.datetime(2026, 5, 1)
 
@@ -111,3 +112,24 @@ def test_resolve_titles_lowest_id(spark):
     c = spark.createDataFrame([(5, "A"), (3, "A"), (9, "B")], "movie_id long, title string")
     rows = spark.createDataFrame([("u", "A"), ("u", "C")], "user_key string, title string")
     assert [tuple(r) for r in cat.resolve_titles(rows, c).select("user_key", "movie_id").collect()] == [("u", 3)]
+
+
+def test_latest_profiles_take_the_newest_save_of_each_field(spark):
+    early, late = T0 - dt.timedelta(days=1), T0 + dt.timedelta(seconds=5.5)
+    # Made up for the test, with repeats, nulls and a late arrival.
+    edits = [
+        (4, late, "ann", None, [], None, [("Plot", 1), ("Story", 2), ("Plot", 3), (None, 4), ("Cast", None)], None),
+        (5, early, "ann", ["Old"], ["Old"], False, [("Old", 1)], [("Calm", False)]),
+        (2, T0, "bo b", ["Low"], None, None, None, [("Sad", True)]),
+        (3, T0, "bo b", ["High", None, "Beta"], None, None, None, None),
+    ]
+    saves = uf.profile_saves(files(spark))
+    schema = SCHEMAS["profile_edits"]
+    found = state.latest_profiles(spark.createDataFrame(edits, schema), saves).collect()
+    assert {r.user_key: tuple(r)[1:] for r in found} == {
+        "ann": (["Alpha"], [], True, {"Story": 2, "Plot": 3}, {"Calm": False}, late.replace(microsecond=0)),
+        "bo_b": (["High", "Beta"], [], False, {"Story": 7}, {"Sad": True}, dt.datetime(2026, 4, 1, 10)),
+        "cy": ([], [], False, {}, {}, None),
+    }
+    again = state.latest_profiles(spark.createDataFrame(edits[::-1] + edits, schema), saves).collect()
+    assert sorted(again, key=lambda r: r.user_key) == sorted(found, key=lambda r: r.user_key)
