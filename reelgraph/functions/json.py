@@ -10,7 +10,7 @@ def empty_strings() -> Column:
     return F.array().cast("array<string>")
 
 
-def _is_json_array(text: Column) -> Column:
+def is_array_text(text: Column) -> Column:
     return F.coalesce(F.ltrim(text).startswith("["), F.lit(False))
 
 
@@ -22,14 +22,14 @@ def json_names(text: Column) -> Column:
     """
     parsed = F.from_json(text, "array<struct<name:string>>")
     names = F.filter(F.transform(parsed, lambda s: s["name"]), lambda n: n.isNotNull())
-    return F.when(_is_json_array(text) & parsed.isNotNull(), names).otherwise(empty_strings())
+    return F.when(is_array_text(text) & parsed.isNotNull(), names).otherwise(empty_strings())
 
 
 def first_director(crew: Column) -> Column:
     """Name of the first crew entry whose job is exactly ``Director``, else ''."""
     parsed = F.from_json(crew, "array<struct<job:string,name:string>>")
     directors = F.filter(parsed, lambda c: c["job"] == F.lit("Director"))
-    return F.coalesce(F.when(_is_json_array(crew), F.get(directors, 0)["name"]), F.lit(""))
+    return F.coalesce(F.when(is_array_text(crew), F.get(directors, 0)["name"]), F.lit(""))
 
 
 NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"

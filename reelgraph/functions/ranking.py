@@ -41,3 +41,25 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
 
 def recs_order(score: str = "score", item: str = "movie_id") -> list[Column]:
     return [score_key(score).desc(), F.col(item).asc()]
+
+
+def first_unseen(users: DataFrame, list_key: str, scores: DataFrame, seen: DataFrame, n: int) -> DataFrame:
+    """Each user's best ``n`` movies of a ranking that many users share, without those of
+    ``seen`` (user_key, movie_id).
+
+    ``users`` is (user_key, list_key), ``scores`` (list_key, movie_id, score).  A user who has
+    seen k movies needs the first n + k of a list at most.  Lists are cut at powers of two, and
+    users meet only the shortest cut that is long enough, so the join is as large as what
+    users have seen, not users times movies."""
+    counts = seen.select("user_key", "movie_id").distinct().groupBy("user_key").agg(F.count("*").alias("k"))
+    depth = F.ceil(F.log2(F.lit(n) + F.coalesce("k", F.lit(0)))).cast("int")
+    asking = users.join(counts, "user_key", "left").select("user_key", list_key, depth.alias("depth")).checkpoint()
+    cuts = asking.select(list_key, "depth").distinct()
+    longest = cuts.groupBy(list_key).agg(F.max("depth").alias("longest"))
+    ranked = top_n_per_group(scores, [list_key], recs_order(), None, "place").join(longest, list_key).where(
+        F.col("place") <= F.pow(F.lit(2.0), "longest"))
+    lists = ranked.join(cuts, list_key).where(F.col("place") <= F.pow(F.lit(2.0), "depth"))
+    unseen = asking.join(lists.select(list_key, "depth", "movie_id", "score"), [list_key, "depth"]).join(
+        seen.select("user_key", "movie_id"), ["user_key", "movie_id"], "left_anti")
+    return top_n_per_group(unseen, ["user_key"], recs_order(), n).select(
+        "user_key", F.col("rank").cast("int"), "movie_id", "score")

@@ -143,31 +143,77 @@ def watched_ratings(actions: DataFrame, stored: DataFrame | None = None, default
     )
 
 
-def rating_upserts(actions: DataFrame, stored: DataFrame | None = None, default_rating: float = 3.0) -> DataFrame:
-    """Latest rating per (user, title) from rate, onboard_rate and successful marks.
+def rating_saves(actions: DataFrame, stored: DataFrame | None = None, default_rating: float = 3.0) -> DataFrame:
+    """Every action that saves a rating: rates with a rating and successful marks, where a
+    missing one counts as ``default_rating``.  Returns (user_key, title, action, rating, ts,
+    action_id)."""
+    columns = ("user_key", "title", "action", "rating", "ts", "action_id")
+    rates = actions.where(
+        F.col("action").isin("rate", "onboard_rate") & F.col("rating").isNotNull() & F.col("title").isNotNull())
+    marks = watched_ratings(actions, stored, default_rating).withColumn("action", F.lit("mark_watched"))
+    return rates.select(*columns).unionByName(marks.select(*columns))
 
-    A mark without a rating counts as ``default_rating``; a rate without a
-    rating is ignored.  ``watched`` is true when any counted row was an
-    onboarding rating or a mark.
-    """
-    rates = actions.where(F.col("action").isin("rate", "onboard_rate") & F.col("rating").isNotNull()).where(
-        F.col("title").isNotNull()
-    ).select(
-        "user_key", "title", "rating", "ts", "action_id",
-        (F.col("action") == "onboard_rate").alias("watched"),
-    )
-    marks = watched_ratings(actions, stored, default_rating).select(
-        "user_key", "title", "rating", "ts", "action_id", F.lit(True).alias("watched")
-    )
-    rows = rates.unionByName(marks)
+
+def rating_upserts(actions: DataFrame, stored: DataFrame | None = None, default_rating: float = 3.0) -> DataFrame:
+    """Latest rating per (user, title) of ``rating_saves``.  ``watched`` is true when any
+    of them was an onboarding rating or a mark."""
     o = F.struct("ts", "action_id")
-    return rows.groupBy("user_key", "title").agg(
+    return rating_saves(actions, stored, default_rating).groupBy("user_key", "title").agg(
         F.max_by("rating", o).alias("rating"),
         F.max(o)["ts"].alias("last_ts"),
-        F.bool_or("watched").alias("watched"),
+        F.bool_or(F.col("action") != "rate").alias("watched"),
     )
 
 
+def rating_history(actions: DataFrame, stored: DataFrame | None = None, default_rating: float = 3.0) -> DataFrame:
+    """Every saved rating, numbered by user and title, with the one before it."""
+    w = Window.partitionBy("user_key", "title").orderBy("ts", "action_id")
+    return rating_saves(actions, stored, default_rating).select(
+        "user_key", "title", F.row_number().over(w).cast("int").alias("seq"), "action_id", "ts", "action", "rating",
+        F.lag("rating").over(w).alias("previous_rating"))
+
+
+def watchlist_stays(actions: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """(title, outcome, hours): every stay of a title in a user's ``to_watch`` list.
+
+    A stay begins when the title enters the list and ends with the next mark or removal;
+    ``outcome`` is mark, remove or null while it lasts.  ``hours`` is how long a watched
+    one took, null if it comes from a stored list, which has no start time."""
+    w = Window.partitionBy("user_key", "title").orderBy("o")
+    # Adding a title that is in the list changes nothing.
+    moves = mark_outcomes(watchlist_events(actions, stored)).where(F.col("entered") | (F.col("kind") != "add"))
+    paired = moves.select("title", "entered", "ts", F.lead("kind").over(w).alias("outcome"), F.lead("ts").over(w).alias("end"))
+    seconds = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("end")) / 1e6
+    return paired.where("entered").select("title", "outcome", F.when(F.col("outcome") == "mark", seconds / 3600).alias("hours"))
+
+
+def watchlist_outcomes(stays: DataFrame) -> DataFrame:
+    """What became of each title's stays, with the exact median of the hours to watch it.
+
+    The median is found in two steps: counts by full hours tell in which hour the middle
+    falls, and only the times within that hour are put in order.  So a title that everybody
+    watches is never gathered as a whole."""
+    counts = stays.groupBy("title").agg(
+        F.count("*").alias("n_stays"), F.count_if(F.col("outcome") == "mark").alias("n_watched"),
+        F.count_if(F.col("outcome") == "remove").alias("n_removed"), F.count_if(F.col("outcome").isNull()).alias("n_open"))
+    times = stays.where("hours is not null").groupBy("title", F.floor("hours").alias("hour"), "hours").agg(F.count("*").alias("n"))
+    titles = Window.partitionBy("title")
+    by_hour = times.groupBy("title", "hour").agg(F.sum("n").alias("n")).select(
+        "title", "hour", "n", F.sum("n").over(titles).alias("total"),
+        (F.sum("n").over(titles.orderBy("hour")) - F.col("n")).alias("before"))
+    # The middle places, which are the same one for an odd number.
+    low, high = F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1
+    middle = by_hour.where((F.col("before") < high) & (F.col("before") + F.col("n") >= low)).drop("n")
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("title", "hour").orderBy("hours"))
+    placed = times.join(middle, ["title", "hour"]).withColumn("upto", upto)
+    holds = lambda place: (F.col("upto") >= place) & (F.col("upto") - F.col("n") < place)
+    medians = placed.groupBy("title").agg(
+        ((F.max(F.when(holds(low), F.col("hours"))) + F.max(F.when(holds(high), F.col("hours")))) / 2).alias("median_hours"))
+    return counts.join(medians, "title", "left").select(
+        "title", "n_stays", "n_watched", "n_removed", "n_open",
+        (F.col("n_watched") / F.col("n_stays")).alias("watched_share"), "median_hours")
+
+
 def item_feedback_state(actions: DataFrame) -> DataFrame:
     """Current like or dislike per (user, title): the latest signal wins."""
     rows = actions.where(F.col("action").isin("like", "dislike") & F.col("title").isNotNull())
@@ -242,3 +288,60 @@ def latest_profiles(edits: DataFrame, saves: DataFrame) -> DataFrame:
         F.coalesce(latest("mood_preferences"), F.create_map().cast("map<string,boolean>")).alias("mood_preferences"),
         latest("attribute_preferences", F.col("pref_timestamp")).alias("pref_timestamp"),
     )
+
+
+FEEDBACK_COLUMNS = ("user_key", "section", "title", "rating", "text", "review_date")
+
+
+def current_feedback(
+    ratings: DataFrame, signals: DataFrame, reviews: DataFrame, actions: DataFrame, lists: DataFrame | None = None
+) -> DataFrame:
+    """Stored ratings, likes, dislikes and reviews brought up to date from the log.
+
+    The first three tables are the entries of the stored files, ``lists`` the stored
+    watchlists.  Per title, the log's latest rating and signal win, and so does its latest
+    review that isn't blank.  Returns (user_key, section, title, rating, text, review_date)
+    with the sections ratings, liked, disliked and reviews; values that a section lacks
+    are null."""
+    key = ["user_key", "title"]
+
+    def over(stored: DataFrame, logged: DataFrame) -> DataFrame:
+        return stored.where("title is not null").join(logged, key, "left_anti").unionByName(logged, allowMissingColumns=True)
+
+    rated = over(ratings.select(*key, "rating"), rating_upserts(actions, lists).select(*key, "rating"))
+    liked = over(signals.select(*key, "signal").distinct(), item_feedback_state(actions).select(*key, "signal"))
+    written = watched_ratings(actions, lists).where(F.col("review").rlike(r"\S")).groupBy(*key).agg(
+        F.max_by(F.struct(F.col("review").alias("text"), "rating", F.to_date("ts").alias("review_date")), F.struct("ts", "action_id")).alias("r"))
+    reviewed = over(reviews.select(*key, "text", "rating", "review_date"), written.select(*key, "r.*"))
+    parts = (
+        rated.withColumn("section", F.lit("ratings")),
+        liked.select(*key, F.concat("signal", F.lit("d")).alias("section")),
+        reviewed.withColumn("section", F.lit("reviews")),
+    )
+    whole = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return whole.select(*FEEDBACK_COLUMNS)
+
+
+def feedback_documents(feedback: DataFrame) -> DataFrame:
+    """(path, body): the entries of ``current_feedback`` as the app's JSON documents, one
+    per user and kind.  A document is as long as its user's history."""
+    entry = {
+        "_ratings": F.to_json(F.map_from_entries(F.collect_list(F.struct("title", "rating")))),
+        "_reviews": F.to_json(F.map_from_entries(F.collect_list(
+            F.struct(F.col("title"), F.struct("text", "rating", F.col("review_date").alias("date")).alias("review"))))),
+        "_movie_feedback": F.to_json(F.struct(*[
+            F.array_sort(F.collect_list(F.when(F.col("section") == s, F.col("title")))).alias(s) for s in ("liked", "disliked")])),
+    }
+    body = F.when(F.col("kind") == "_ratings", entry["_ratings"]).when(
+        F.col("kind") == "_reviews", entry["_reviews"]).otherwise(entry["_movie_feedback"])
+    return feedback.groupBy("user_key", feedback_kind().alias("kind")).agg(body.alias("body")).select(
+        feedback_path().alias("path"), "body")
+
+
+def feedback_kind() -> Column:
+    """The document kind that holds a section."""
+    return F.when(F.col("section") == "ratings", "_ratings").when(F.col("section") == "reviews", "_reviews").otherwise("_movie_feedback")
+
+
+def feedback_path() -> Column:
+    return F.concat(F.lit("feedback/"), "user_key", "kind", F.lit(".json"))

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.operators import analytics, catalog as cat, sampling
-from reelgraph.session import work_path
+from reelgraph.operators import analytics, catalog as cat, people, sampling
+from reelgraph.session import source_path, work_path
 from reelgraph.sources.tables import read_table
 from reelgraph.sources.writers import write_table
 
@@ -34,6 +34,13 @@ def shared_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_catalog(spark, data_dir).checkpoint()
 
 
+def build_people(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the table of people and their careers."""
+    catalog = shared_catalog(spark, data_dir)
+    entries = people.credit_entries(catalog, read_table(spark, data_dir, "credits")).checkpoint()
+    return write_table(people.build_people(entries, catalog), out_path or source_path(spark, data_dir, "tables", "people"))
+
+
 def load_catalog(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Read both exports with their schemas, join and clean them, and write
     the clean catalog (replacing any earlier copy)."""

@@ -7,20 +7,20 @@ of the clean catalog; see ``operators.text`` and ``operators.content``.
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.functions.keys import first_names
 from reelgraph.functions.ranking import recs_order, top_n_per_group
 from reelgraph.functions.text import ENGLISH_STOP_WORDS
 from reelgraph.operators import content, text
+from reelgraph.operators.explain import explain
 from reelgraph.operators.similarity import blocked_top_k
 from reelgraph.plans.catalog import clean_catalog, shared_catalog
 from reelgraph.plans.users import item_feedback, seeds, user_ratings
-from reelgraph.session import work_path
+from reelgraph.session import source_path, work_path
 from reelgraph.sources import user_files as uf
+from reelgraph.sources.models import ModelStore, content_hash
 from reelgraph.sources.tables import read_table
 from reelgraph.sources.writers import write_table
 
@@ -44,6 +44,11 @@ def favourites(spark: SparkSession, data_dir: str) -> DataFrame:
     return uf.profiles(read_table(spark, data_dir, "user_files")).select("user_key", "favorite_genres")
 
 
+def shortened(overview: Column, length: int) -> Column:
+    """A description for lists: at most ``length`` characters, then '...' if there are more."""
+    return F.when(F.length(overview) > length, F.concat(F.left(overview, F.lit(length)), F.lit("..."))).otherwise(overview)
+
+
 def with_display_fields(recs: DataFrame, catalog: DataFrame) -> DataFrame:
     info = catalog.select(
         "movie_id", "title", first_names(F.col("genres_list")).alias("genres"), "year", "vote_average"
@@ -73,6 +78,16 @@ def recommend_content_enhanced(spark: SparkSession, data_dir: str, n: int = 10)
     return content.recommend_content(seeds(spark, data_dir, catalog), enhanced_terms(catalog), n)
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Each user's enhanced content list with the watched movie behind every entry."""
+    catalog = shared_catalog(spark, data_dir)
+    watched, terms = seeds(spark, data_dir, catalog).checkpoint(), enhanced_terms(catalog).checkpoint()
+    recs = content.recommend_content(watched, terms, n).checkpoint()
+    titles = catalog.select(F.col("movie_id").alias("seed_id"), F.col("title").alias("seed_title"))
+    return explain(recs, watched, terms).join(titles, "seed_id").select(
+        "user_key", "rank", "movie_id", "seed_id", "seed_title", "similarity", "share", "terms")
+
+
 def recommend_content_reranked(spark: SparkSession, data_dir: str, n: int = 10, pool: int = 50) -> DataFrame:
     """The best ``pool`` content candidates re-ranked by similarity,
     favourite-genre share and rating."""
@@ -132,36 +147,56 @@ def taste_profiles(ratings: DataFrame, dislikes: DataFrame, terms: DataFrame, di
     return prof.where(F.col("weight") != 0)
 
 
+def refresh_taste_profiles(
+    store: ModelStore, ratings: DataFrame, dislikes: DataFrame, catalog: DataFrame, terms: DataFrame
+) -> DataFrame:
+    """The taste profiles of all users of ``ratings``, from the store.  Only profiles whose
+    ratings, dislikes or catalog texts have changed are trained, and then stored."""
+    texts = text.content_text(catalog, "enhanced")
+    corpus = texts.agg(content_hash(*texts.columns)).first()[0]
+    dislikes = dislikes.join(ratings, "user_key", "left_semi")
+    evidence = ratings.select("user_key", "movie_id", "rating").unionByName(dislikes, allowMissingColumns=True)
+    hashed = evidence.groupBy("user_key").agg(content_hash("movie_id", F.coalesce("rating", F.lit(-1.0))).alias("own"))
+    wanted = hashed.select("user_key", F.xxhash64("own", F.lit(corpus), F.lit(MAX_TERMS)).alias("built_from")).checkpoint()
+    held = store.current(wanted)
+    stale = wanted if held is None else wanted.join(held, "user_key", "left_anti").checkpoint()
+    if not stale.isEmpty():
+        of_stale = [rows.join(stale, "user_key", "left_semi") for rows in (ratings, dislikes)]
+        trained = taste_profiles(*of_stale, terms).groupBy("user_key").agg(
+            F.collect_list(F.struct("term", "weight")).alias("terms"))
+        # A user without any known term has a row too, so that they aren't trained again.
+        store.save(stale.join(trained, "user_key", "left"))
+        held = store.current(wanted)
+    if held is None:
+        return store.spark.createDataFrame([], "user_key string, term string, weight double")
+    return held.select("user_key", F.inline("terms"))
+
+
 def train_taste_profiles(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Build the taste profiles of all rated users and store them in place of
-    their earlier ones; stored profiles of other users stay."""
+    """The taste profiles of all users with stored ratings, trained anew where they are
+    out of date; stored profiles of other users stay."""
     catalog = shared_catalog(spark, data_dir)
-    terms = enhanced_terms(catalog, max_terms=MAX_TERMS)
+    return stored_taste_profiles(spark, data_dir, catalog, enhanced_terms(catalog, max_terms=MAX_TERMS), out_path)
+
+
+def stored_taste_profiles(
+    spark: SparkSession, data_dir: str, catalog: DataFrame, terms: DataFrame, out_path: str | None = None
+) -> DataFrame:
     dislikes = item_feedback(spark, data_dir, catalog).where(F.col("signal") == "dislike").select("user_key", "movie_id")
-    prof = taste_profiles(user_ratings(spark, data_dir, catalog=catalog), dislikes, terms)
-    # One store per source, so that jobs over different inputs don't mix.
-    source = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    out = out_path or work_path(spark, "models", f"taste_profiles-{source}")
-    prof = prof.checkpoint()
-    users = prof.select("user_key").distinct()
-    path = spark._jvm.org.apache.hadoop.fs.Path(out)
-    kept = prof
-    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-        others = spark.read.schema(prof.schema).parquet(out).join(users, "user_key", "left_anti")
-        kept = prof.unionByName(others.checkpoint())
-    return write_table(kept, out).join(users, "user_key", "left_semi")
-
-
-def recommend_taste(spark: SparkSession, data_dir: str, n: int = 10, profiles: DataFrame | None = None) -> DataFrame:
-    """Cosine of items to each user's taste profile; users without a
+    store = ModelStore(spark, out_path or source_path(spark, data_dir, "models", "taste"), "user_key")
+    return refresh_taste_profiles(store, user_ratings(spark, data_dir, catalog=catalog), dislikes, catalog, terms)
+
+
+def taste_lists(profiles: DataFrame, seeds: DataFrame, terms: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` best items by cosine to each user's profile; users of ``seeds`` without a
     profile use the mean of their seed vectors.  Seeds are excluded."""
+    stored = profiles.select(F.col("user_key").alias("key"), F.col("term").alias("feature"), F.col("weight").alias("value"))
+    fallback = content.seed_profiles(seeds.join(profiles, "user_key", "left_anti"), terms)
+    return content.score_profiles(stored.unionByName(fallback), terms, n, exclude=seeds, metric="cosine")
+
+
+def recommend_taste(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Recommendations by the stored taste profiles, which are refreshed where needed."""
     catalog = shared_catalog(spark, data_dir)
     terms = enhanced_terms(catalog, max_terms=MAX_TERMS)
-    s = seeds(spark, data_dir, catalog)
-    if profiles is None:
-        dislikes = item_feedback(spark, data_dir, catalog).where(F.col("signal") == "dislike").select("user_key", "movie_id")
-        profiles = taste_profiles(user_ratings(spark, data_dir, catalog=catalog), dislikes, terms)
-    stored = profiles.select(F.col("user_key").alias("key"), F.col("term").alias("feature"), F.col("weight").alias("value"))
-    fallback_seeds = s.join(profiles.select("user_key").distinct(), "user_key", "left_anti")
-    fallback = content.seed_profiles(fallback_seeds, terms)
-    return content.score_profiles(stored.unionByName(fallback), terms, n, exclude=s, metric="cosine")
+    return taste_lists(stored_taste_profiles(spark, data_dir, catalog, terms), seeds(spark, data_dir, catalog), terms, n)

@@ -17,7 +17,7 @@ from reelgraph.functions.text import WORD_CLOUD_STOP_WORDS
 from reelgraph.operators import catalog as cat
 from reelgraph.operators import state
 from reelgraph.plans.catalog import clean_catalog
-from reelgraph.session import work_path
+from reelgraph.session import source_path, work_path
 from reelgraph.sources import user_files as uf
 from reelgraph.sources.tables import read_table
 from reelgraph.sources.writers import write_table
@@ -179,6 +179,33 @@ def export_user_state(spark: SparkSession, data_dir: str, out_path: str | None =
     return write_table(result, out)
 
 
+def feedback_after_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's ratings, likes, dislikes and reviews after the whole log."""
+    files = _files(spark, data_dir)
+    return state.current_feedback(
+        uf.rating_entries(files), uf.feedback_entries(files), uf.reviews(files), actions(spark, data_dir), uf.watchlist_entries(files))
+
+
+def export_user_feedback(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write every user's ratings, likes, dislikes and reviews, brought up to date from the
+    log, as the app's JSON documents.  Returns their entries."""
+    entries = feedback_after_actions(spark, data_dir).checkpoint()
+    write_table(state.feedback_documents(entries), out_path or source_path(spark, data_dir, "tables", "exported_feedback"))
+    return entries.withColumn("kind", state.feedback_kind()).select(
+        state.feedback_path().alias("path"), "section", "title", "rating", "text", "review_date")
+
+
+def rating_upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating that the log saved, in order, to audit the table of current ratings."""
+    return state.rating_history(actions(spark, data_dir), uf.watchlist_entries(_files(spark, data_dir)))
+
+
+def watchlist_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title, whether users who listed it watched it, removed it or still wait, and how
+    long watching took."""
+    return state.watchlist_outcomes(state.watchlist_stays(actions(spark, data_dir), uf.watchlist_entries(_files(spark, data_dir))))
+
+
 # ---- per-user reports ------------------------------------------------------
 
 

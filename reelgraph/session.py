@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -75,3 +76,10 @@ def use_checkpoint_dir(spark: SparkSession, path: str) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder."""
     return "/".join([shared_dir(spark).rstrip("/"), *parts])
+
+
+def source_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """As ``work_path``, but of its own for each input folder, so that what jobs keep for
+    one input never mixes with another's."""
+    source = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    return work_path(spark, *parts[:-1], f"{parts[-1]}-{source}")

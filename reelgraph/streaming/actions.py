@@ -40,6 +40,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
 
 
+def action_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+    """The action log as a stream of its files.  A source that is a single file is watched
+    through its folder, restricted to that file name."""
+    reader = spark.readStream.schema(USER_ACTIONS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(source)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        reader = reader.option("pathGlobFilter", jpath.getName())
+        source = jpath.getParent().toString()
+    return reader.parquet(source)
+
+
 class ActionStateStream:
     """Keeps the log and the state tables of one action source below ``state_dir``."""
 
@@ -115,16 +127,8 @@ class ActionStateStream:
             spark.range(1).write.mode("overwrite").parquet(self.path("complete"))
 
     def run(self, source: str, files_per_trigger: int = 1) -> None:
-        """Consume every file of ``source`` available now, then stop.  A
-        source that is a single file is watched through its folder,
-        restricted to that file name."""
-        reader = self.spark.readStream.schema(USER_ACTIONS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(source)
-        fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
-            reader = reader.option("pathGlobFilter", jpath.getName())
-            source = jpath.getParent().toString()
-        stream = reader.parquet(source)
+        """Consume every file of ``source`` available now, then stop."""
+        stream = action_stream(self.spark, source, files_per_trigger)
         query = (
             stream.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", self.path("checkpoint"))
