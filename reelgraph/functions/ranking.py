@@ -43,6 +43,22 @@ def recs_order(score: str = "score", item: str = "movie_id") -> list[Column]:
     return [score_key(score).desc(), F.col(item).asc()]
 
 
+def depth_for(places: Column) -> Column:
+    """The power of two at which a list is cut for someone who needs its first places."""
+    return F.ceil(F.log2(places.cast("double"))).cast("int")
+
+
+def cut_lists(lists: DataFrame, wanted: DataFrame, key: Sequence[str], place: str = "place") -> DataFrame:
+    """The first ``2 ** depth`` rows of each list that ``wanted`` (key, depth) asks for, with
+    that depth.  Joined on key and depth, a short cut never meets the rest of a long list."""
+    longest = wanted.groupBy(*key).agg(F.max("depth").alias("longest"))
+    first = lists.join(longest, list(key)).where(F.col(place) <= F.pow(F.lit(2.0), "longest"))
+    # Every row goes to the depths that reach it, of which few differ.
+    depths = F.sequence(depth_for(F.col(place)), F.col("longest"))
+    return first.withColumn("depth", F.explode(depths)).drop("longest").join(
+        wanted.select(*key, "depth").distinct(), [*key, "depth"], "left_semi")
+
+
 def first_unseen(users: DataFrame, list_key: str, scores: DataFrame, seen: DataFrame, n: int) -> DataFrame:
     """Each user's best ``n`` movies of a ranking that many users share, without those of
     ``seen`` (user_key, movie_id).
@@ -52,14 +68,10 @@ def first_unseen(users: DataFrame, list_key: str, scores: DataFrame, seen: DataF
     users meet only the shortest cut that is long enough, so the join is as large as what
     users have seen, not users times movies."""
     counts = seen.select("user_key", "movie_id").distinct().groupBy("user_key").agg(F.count("*").alias("k"))
-    depth = F.ceil(F.log2(F.lit(n) + F.coalesce("k", F.lit(0)))).cast("int")
+    depth = depth_for(F.lit(n) + F.coalesce("k", F.lit(0)))
     asking = users.join(counts, "user_key", "left").select("user_key", list_key, depth.alias("depth")).checkpoint()
-    cuts = asking.select(list_key, "depth").distinct()
-    longest = cuts.groupBy(list_key).agg(F.max("depth").alias("longest"))
-    ranked = top_n_per_group(scores, [list_key], recs_order(), None, "place").join(longest, list_key).where(
-        F.col("place") <= F.pow(F.lit(2.0), "longest"))
-    lists = ranked.join(cuts, list_key).where(F.col("place") <= F.pow(F.lit(2.0), "depth"))
-    unseen = asking.join(lists.select(list_key, "depth", "movie_id", "score"), [list_key, "depth"]).join(
+    ranked = top_n_per_group(scores.select(list_key, "movie_id", "score"), [list_key], recs_order(), None, "place")
+    unseen = asking.join(cut_lists(ranked, asking, [list_key]), [list_key, "depth"]).join(
         seen.select("user_key", "movie_id"), ["user_key", "movie_id"], "left_anti")
     return top_n_per_group(unseen, ["user_key"], recs_order(), n).select(
         "user_key", F.col("rank").cast("int"), "movie_id", "score")

@@ -14,6 +14,7 @@ JOBS = [
     users.watch_history, users.user_stats, users.word_frequencies, users.build_interactions,
     content.recommend_content_enhanced, content.similar_items, collab.recommend_user_cf,
     collab.recommend_item_cf, shelves.recommend_by_genre, shelves.recommend_community,
+    shelves.recommend_multifactor, shelves.recommend_by_mood,
 ]
 
 
@@ -26,6 +27,8 @@ def physical(spark, df) -> str:
 def test_plan_has_no_cartesian_product_or_row_udf(spark, sf001, job):
     plan = physical(spark, job(spark, sf001))
     assert "CartesianProduct" not in plan
+    if job.__module__ == shelves.__name__:
+        assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
 
 
