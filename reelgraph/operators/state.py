@@ -22,21 +22,21 @@ ACTION_KINDS = (
 )
 
 
+def known_actions(actions: DataFrame) -> DataFrame:
+    """Actions of the known kinds, with ``user_key`` and a trimmed, lower-cased ``action``."""
+    return actions.select(
+        "action_id", "ts", user_key(F.col("user_name")).alias("user_key"),
+        normalized_action(F.col("action")).alias("action"), "title", "rating", "review",
+    ).where(F.col("action").isin(list(ACTION_KINDS)))
+
+
 def normalize_actions(actions: DataFrame) -> DataFrame:
-    """Known actions only, one row per ``action_id``, with ``user_key`` and a
-    trimmed, lower-cased ``action``.
+    """``known_actions``, one row per ``action_id``.
 
     Rows sharing an ``action_id`` are copies of one action, so removing
     repeated rows is removing repeated ids; ``distinct`` does it with a hash
     aggregate (keeping the first of each id would need a sort-based one)."""
-    return (
-        actions.select(
-            "action_id", "ts", user_key(F.col("user_name")).alias("user_key"),
-            normalized_action(F.col("action")).alias("action"), "title", "rating", "review",
-        )
-        .where(F.col("action").isin(list(ACTION_KINDS)))
-        .distinct()
-    )
+    return known_actions(actions).distinct()
 
 
 def _order(phase: Column, ts: Column, seq: Column) -> Column:
@@ -82,24 +82,13 @@ def mark_outcomes(events: DataFrame) -> DataFrame:
     ).withColumn("mark_ok", (F.col("kind") == "mark") & (F.col("prev_kind") == "add"))
 
 
-def apply_user_actions(actions: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Final watchlists ``(user_key, list, title, pos)`` after the log.
-
-    * add puts a title in ``to_watch`` unless it is there; remove takes it out;
-    * mark moves it from ``to_watch`` to ``watched`` only when it is in ``to_watch``;
-    * clear empties ``watched``.
-
-    ``pos`` is the order of entry into the list (the last time the title
-    entered it).  ``actions`` must be normalised (``normalize_actions``);
-    ``stored`` is the table of stored lists (user_key, list, pos, title).
-    """
-    events = watchlist_events(actions, stored)
+def title_states(events: DataFrame) -> DataFrame:
+    """What the watchlist events of each (user, title) come to: ``entered_at``, since when it
+    is in ``to_watch`` (null: it isn't), and ``watched_at``, every time it entered ``watched``."""
     seq = mark_outcomes(events)
-    # One pass over each title's ordered history: whether it ends in
-    # to_watch and since when, and every time it entered watched (a
-    # successful mark or a stored watched entry).
     entered_watched = F.col("mark_ok") | (F.col("kind") == "stored_watched")
-    per_title = seq.unionByName(
+    # One pass over each title's ordered history.
+    history = seq.unionByName(
         events.where(F.col("kind") == "stored_watched").select(
             "user_key", "title", "kind", "o", F.lit(None).cast("string").alias("prev_kind"),
             F.lit(False).alias("entered"), F.lit(False).alias("mark_ok"),
@@ -110,11 +99,20 @@ def apply_user_actions(actions: DataFrame, stored: DataFrame | None = None) -> D
         F.max(F.when(F.col("entered"), F.col("o"))).alias("entered_at"),
         F.collect_list(F.when(entered_watched, F.col("o"))).alias("watched_at"),
     )
-    # clear_history empties watched: only entries after the user's last
-    # clear count.  The join meets one row per (user, title), not the log.
-    clears = events.where(F.col("kind") == "clear").groupBy("user_key").agg(F.max("o").alias("cleared_at"))
-    since = per_title.join(clears, "user_key", "left").select(
-        "user_key", "title", "last_kind", "entered_at",
+    return history.select(
+        "user_key", "title", F.when(F.col("last_kind") == "add", F.col("entered_at")).alias("entered_at"), "watched_at")
+
+
+def clear_times(events: DataFrame) -> DataFrame:
+    """``(user_key, cleared_at)``: each user's last clearing of ``watched``."""
+    return events.where(F.col("kind") == "clear").groupBy("user_key").agg(F.max("o").alias("cleared_at"))
+
+
+def final_watchlists(titles: DataFrame, clears: DataFrame) -> DataFrame:
+    """Watchlists ``(user_key, list, title, pos)`` from ``title_states`` and ``clear_times``.
+    Only entries into ``watched`` after the user's last clearing count."""
+    since = titles.join(clears, "user_key", "left").select(
+        "user_key", "title", "entered_at",
         F.array_min(
             F.filter("watched_at", lambda o: F.col("cleared_at").isNull() | (o > F.col("cleared_at")))
         ).alias("watched_since"),
@@ -123,7 +121,7 @@ def apply_user_actions(actions: DataFrame, stored: DataFrame | None = None) -> D
         "user_key", "title",
         F.explode(
             F.array(
-                F.struct(F.lit("to_watch").alias("list"), F.when(F.col("last_kind") == "add", F.col("entered_at")).alias("at")),
+                F.struct(F.lit("to_watch").alias("list"), F.col("entered_at").alias("at")),
                 F.struct(F.lit("watched").alias("list"), F.col("watched_since").alias("at")),
             )
         ).alias("e"),
@@ -132,6 +130,21 @@ def apply_user_actions(actions: DataFrame, stored: DataFrame | None = None) -> D
     return state.select("user_key", "list", "title", F.row_number().over(w).cast("int").alias("pos"))
 
 
+def apply_user_actions(actions: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Final watchlists ``(user_key, list, title, pos)`` after the log.
+
+    * add puts a title in ``to_watch`` unless it is there; remove takes it out;
+    * mark moves it from ``to_watch`` to ``watched`` only when it is in ``to_watch``;
+    * clear empties ``watched``.
+
+    ``pos`` is the order of entry into the list (the last time the title
+    entered it).  ``actions`` must be normalised (``normalize_actions``);
+    ``stored`` is the table of stored lists (user_key, list, pos, title).
+    """
+    events = watchlist_events(actions, stored)
+    return final_watchlists(title_states(events), clear_times(events))
+
+
 def watched_ratings(actions: DataFrame, stored: DataFrame | None = None, default_rating: float = 3.0) -> DataFrame:
     """Ratings and reviews carried by successful marks: (user_key, title, rating, review, ts, action_id)."""
     seq = mark_outcomes(watchlist_events(actions, stored)).where(F.col("mark_ok"))

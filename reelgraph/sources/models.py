@@ -43,10 +43,11 @@ def stored_once(spark: SparkSession, path: str, build: Callable[[], DataFrame])
 
 
 class ModelStore:
-    """Rows by ``key`` with ``built_from``, a hash of what each was built from."""
+    """Rows by ``key`` columns.  Models also have ``built_from``, a hash of what each row was
+    built from."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str):
-        self.spark, self.path, self.key = spark, path.rstrip("/"), key
+    def __init__(self, spark: SparkSession, path: str, *key: str):
+        self.spark, self.path, self.key = spark, path.rstrip("/"), list(key)
 
     def _folders(self) -> list[tuple[int, str, bool]]:
         """(number, kind, complete) of every version, oldest first."""
@@ -60,9 +61,10 @@ class ModelStore:
         """Numbers of the complete versions, oldest first."""
         return [number for number, _, complete in self._folders() if complete]
 
-    def _rows(self) -> DataFrame | None:
+    def _rows(self, before: int | None = None) -> DataFrame | None:
         """All rows since the last snapshot, with their version."""
-        found = [(number, kind) for number, kind, complete in self._folders() if complete]
+        found = [(number, kind) for number, kind, complete in self._folders()
+                 if complete and (before is None or number < before)]
         starts = [place for place, (_, kind) in enumerate(found) if kind == "all"]
         rows = None
         for number, kind in found[starts[-1] if starts else 0 :]:
@@ -70,25 +72,34 @@ class ModelStore:
             rows = one if rows is None else rows.unionByName(one)
         return rows
 
+    def _newest(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Found by the small columns first, so that models aren't shuffled."""
+        newest = rows.groupBy(*self.key, *columns).agg(F.max("version").alias("version"))
+        return rows.join(newest.select(*self.key, "version"), [*self.key, "version"], "left_semi").drop("version")
+
+    def latest(self) -> DataFrame | None:
+        """The newest row of every key; None if nothing is stored."""
+        rows = self._rows()
+        return None if rows is None else self._newest(rows)
+
     def current(self, wanted: DataFrame) -> DataFrame | None:
         """The stored rows that were built from what ``wanted`` (key, built_from) names;
         None if nothing is stored."""
         rows = self._rows()
         if rows is None:
             return None
-        # Found by the small columns first: a row may have been built from the same twice.
-        newest = rows.join(wanted.select(self.key, "built_from"), [self.key, "built_from"], "left_semi").groupBy(
-            self.key).agg(F.max("version").alias("version"))
-        return rows.join(newest, [self.key, "version"], "left_semi").drop("version")
-
-    def save(self, rows: DataFrame) -> None:
-        """Adds a version with ``rows``, which replace the earlier ones of their keys."""
-        folders = self._folders()
-        number = folders[-1][0] + 1 if folders else 0
+        # A row may have been built from the same twice.
+        named = [*self.key, "built_from"]
+        return self._newest(rows.join(wanted.select(*named), named, "left_semi"), "built_from")
+
+    def save(self, rows: DataFrame, number: int | None = None) -> None:
+        """Adds a version with ``rows``, which replace the earlier ones of their keys.  With a
+        ``number``, a version that was written under it before is replaced."""
+        if number is None:
+            number = max((n for n, _, _ in self._folders()), default=-1) + 1
         kind = "all" if number % SNAPSHOT_EVERY == 0 else "changed"
-        if kind == "all" and self.versions():
+        earlier = self._rows(before=number) if kind == "all" else None
+        if earlier is not None:
             rows = rows.checkpoint()
-            earlier = self._rows()
-            newest = earlier.groupBy(self.key).agg(F.max("version").alias("version")).join(rows, self.key, "left_anti")
-            rows = rows.unionByName(earlier.join(newest, [self.key, "version"], "left_semi").drop("version"))
-        rows.write.parquet(f"{self.path}/{number:06d}-{kind}")
+            rows = rows.unionByName(self._newest(earlier).join(rows.select(*self.key), self.key, "left_anti"))
+        rows.write.mode("overwrite").parquet(f"{self.path}/{number:06d}-{kind}")

@@ -1,20 +1,13 @@
 """User state maintained from the action log read as a stream.
 
-Actions arrive out of order (late rows up to days old) and sometimes
-twice.  Each micro-batch:
-
-1. normalises its actions and appends the ones whose ``action_id`` is
-   not yet in the *log table* (partitioned by a hash bucket of the user);
-2. recomputes the state of every touched bucket from the whole log of
-   that bucket plus the stored watchlists, with the same batch operators
-   as ``operators.state``, and replaces just those bucket partitions of
-   the state tables (dynamic partition overwrite).
-
-Order therefore never depends on arrival: late rows take their place by
-``(ts, action_id)``, and no watermark drops anything.  The stream's
-checkpoint records the files done; a batch replayed after a failure adds
-no log rows (anti-join on ``action_id``) and rewrites the same state, so
-a restart converges to the same final tables.
+Actions arrive out of order (late rows up to days old) and sometimes twice.  The stream's
+own state holds the distinct actions of each user and title.  A batch emits only the titles
+that it touched, with all their actions, so a late one takes its place by ``(ts, action_id)``
+and no watermark drops any.  From these, the state of just those titles is computed with the
+operators of ``operators.state`` and saved as a new version.
+
+A version has the number of its batch: a batch that runs again after a stop writes the same
+rows in the same place.
 """
 
 from __future__ import annotations
@@ -27,17 +20,17 @@ from pyspark.sql import functions as F
 from reelgraph.operators import state
 from reelgraph.session import work_path
 from reelgraph.sources import user_files as uf
+from reelgraph.sources.models import ModelStore, stored_once
 from reelgraph.sources.tables import USER_ACTIONS_SCHEMA, read_table, table_path
 
 STATE_TABLES = ("watchlists", "ratings", "feedback", "users")
 
-# Version of the log and state table layout below a state folder.
-STATE_LAYOUT = "v3"
+# Version of the layout below a state folder.
+STATE_LAYOUT = "v4"
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+# Keeps a stream's state on the executors' disks instead of in their memory.
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
 def action_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
@@ -52,110 +45,93 @@ def action_stream(spark: SparkSession, source: str, files_per_trigger: int = 1)
     return reader.parquet(source)
 
 
-class ActionStateStream:
-    """Keeps the log and the state tables of one action source below ``state_dir``."""
+def run_available(rows: DataFrame, process, checkpoint: str) -> None:
+    """Runs a streaming aggregate over all input there is now, handing ``process`` the groups
+    that each batch changed."""
+    conf = rows.sparkSession.conf
+    before = conf.get(_PROVIDER)
+    conf.set(_PROVIDER, _ON_DISK)
+    try:
+        query = rows.writeStream.foreachBatch(process).outputMode("update").option("checkpointLocation", checkpoint)
+        query.trigger(availableNow=True).start().awaitTermination()
+    finally:
+        conf.set(_PROVIDER, before)
+
 
-    def __init__(self, spark: SparkSession, data_dir: str, state_dir: str, buckets: int | None = None):
-        self.spark = spark
-        self.data_dir = data_dir
-        self.state_dir = state_dir.rstrip("/")
-        # One bucket per shuffle partition by default: a batch's state work
-        # spreads over as many tasks as the session's other shuffles.
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+def actions_by_title(actions: DataFrame) -> DataFrame:
+    """(user_key, title, actions): the distinct known actions of each user and title.
+    Clearings, which have no title, come under a null one."""
+    known = state.known_actions(actions).withColumn("title", F.when(F.col("action") != "clear_history", F.col("title")))
+    known = known.where("title is not null or action = 'clear_history'")
+    return known.groupBy("user_key", "title").agg(
+        F.collect_set(F.struct("action_id", "ts", "action", "rating", "review")).alias("actions"))
 
-    def path(self, name: str) -> str:
-        return f"{self.state_dir}/{name}"
 
-    def bucket(self, col: str = "user_key"):
-        return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
+class ActionStateStream:
+    """Keeps the state of every user and title of one action source below ``state_dir``."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, state_dir: str):
+        self.spark, self.data_dir, self.state_dir = spark, data_dir, state_dir.rstrip("/")
+        self.store = ModelStore(spark, f"{self.state_dir}/titles", "user_key", "title", "whole")
 
     def stored(self) -> DataFrame:
-        return uf.watchlist_entries(read_table(self.spark, self.data_dir, "user_files"))
-
-    def _write_buckets(self, df: DataFrame, name: str, touched: list[int]) -> None:
-        """Replace the touched bucket partitions of a state table.  One
-        marker row (null user) per touched bucket makes sure a bucket whose
-        state became empty is replaced too."""
-        markers = self.spark.createDataFrame([(b,) for b in touched], "bucket int")
-        rows = df.unionByName(markers, allowMissingColumns=True)
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.path(name))
+        """The watchlists that the stream starts from."""
+        return stored_once(self.spark, f"{self.state_dir}/stored", lambda: uf.watchlist_entries(
+            read_table(self.spark, self.data_dir, "user_files")))
+
+    def _states(self, touched: DataFrame, stored: DataFrame) -> DataFrame:
+        """One row per touched title, and one per user with clearings (``whole``)."""
+        key = ["user_key", "title"]
+        actions = touched.select(*key, F.inline("actions"))
+        events = state.watchlist_events(actions, stored)
+        parts = (
+            state.title_states(events),
+            state.rating_upserts(actions, stored).withColumnRenamed("last_ts", "rated_ts"),
+            state.item_feedback_state(actions).withColumnRenamed("last_ts", "signal_ts"),
+            state.clear_times(events),
         )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        acts = state.normalize_actions(batch).withColumn("bucket", self.bucket())
-        log_path = self.path("log")
-        # Until every state table has been written once, each batch builds them
-        # all: a first batch may have stopped at any point after the log append.
-        first = not _exists(spark, self.path("complete"))
-        # Every bucket the batch names is recomputed, including buckets whose
-        # rows are already logged: a batch replayed after a failure between
-        # the log append and the state writes still repairs its state.
-        # At most ``buckets`` values come back.
-        touched = list(range(self.buckets)) if first else [
-            r[0] for r in acts.select("bucket").distinct().collect()
-        ]
-        if _exists(spark, log_path):
-            # The schema is given, as a log without any known action has no files.
-            known = spark.read.schema(acts.schema).parquet(log_path).select("action_id", "bucket")
-            known = known.where(F.col("bucket").isin(touched))
-            acts = acts.join(known.select("action_id"), "action_id", "left_anti")
-        acts.write.mode("append").partitionBy("bucket").parquet(log_path)
-        if not touched:
-            return
-        log = spark.read.schema(acts.schema).parquet(log_path).where(F.col("bucket").isin(touched))
-        stored = self.stored().withColumn("bucket", self.bucket()).where(F.col("bucket").isin(touched))
-        stored_rows = stored.drop("bucket")
-        watch = state.apply_user_actions(log, stored_rows).withColumn("bucket", self.bucket())
-        self._write_buckets(watch, "watchlists", touched)
-        ratings = state.rating_upserts(log, stored_rows).withColumn("bucket", self.bucket())
-        self._write_buckets(ratings, "ratings", touched)
-        feedback = state.item_feedback_state(log).withColumn("bucket", self.bucket())
-        self._write_buckets(feedback, "feedback", touched)
-        users = log.select("user_key").unionByName(stored_rows.select("user_key"))
-        counters = state.user_counters(
-            spark.read.parquet(self.path("watchlists")).where(F.col("bucket").isin(touched) & F.col("user_key").isNotNull()),
-            spark.read.parquet(self.path("ratings")).where(F.col("bucket").isin(touched) & F.col("user_key").isNotNull()),
-            users,
-        ).withColumn("bucket", self.bucket())
-        self._write_buckets(counters, "users", touched)
-        if first:
-            spark.range(1).write.mode("overwrite").parquet(self.path("complete"))
+        rows = touched.select(*key)
+        for part in parts:
+            rows = rows.unionByName(part, allowMissingColumns=True)
+        values = [c for c in rows.columns if c not in key]
+        return rows.groupBy("user_key", F.coalesce("title", F.lit("")).alias("title"), F.col("title").isNull().alias("whole")).agg(
+            *[F.any_value(c, F.lit(True)).alias(c) for c in values])
+
+    def process(self, touched: DataFrame, batch: int) -> None:
+        """Saves the state of the titles that a batch of ``actions_by_title`` touched."""
+        stored = self.stored()
+        if not self.store.versions():
+            self.store.save(self._states(touched.limit(0), stored), 0)
+        touched = touched.checkpoint()
+        self.store.save(self._states(touched, stored.join(touched, ["user_key", "title"], "left_semi")), batch + 1)
 
     def run(self, source: str, files_per_trigger: int = 1) -> None:
         """Consume every file of ``source`` available now, then stop."""
         stream = action_stream(self.spark, source, files_per_trigger)
-        query = (
-            stream.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", self.path("checkpoint"))
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        run_available(actions_by_title(stream), self.process, f"{self.state_dir}/checkpoint")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name)).where(F.col("user_key").isNotNull()).drop("bucket")
-
-
-def state_stream(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, buckets: int | None = None
-) -> ActionStateStream:
+        """One of ``STATE_TABLES`` as it is now."""
+        rows = self.store.latest()
+        titles = rows.where("not whole")
+        ratings = titles.where("rating is not null").select("user_key", "title", "rating", F.col("rated_ts").alias("last_ts"), "watched")
+        if name == "ratings":
+            return ratings
+        if name == "feedback":
+            return titles.where("signal is not null").select("user_key", "title", "signal", F.col("signal_ts").alias("last_ts"))
+        listed = titles.where("watched_at is not null").select("user_key", "title", "entered_at", "watched_at")
+        lists = state.final_watchlists(listed, rows.where("whole").select("user_key", "cleared_at"))
+        return lists if name == "watchlists" else state.user_counters(lists, ratings, rows.select("user_key"))
+
+
+def state_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> ActionStateStream:
     """The stream over ``<data_dir>/user_actions.parquet``, run to the end of
     the available input.  Its state lives below the shared folder, under a
-    name derived from the source path, so a rerun resumes from its
-    checkpoint."""
+    name derived from the source path and the layout, so a rerun resumes from
+    its checkpoint."""
     source = table_path(data_dir, "user_actions")
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The folder names the source, the bucket count and the layout version:
-    # a rerun with the same layout resumes its checkpoint, a different
-    # layout starts its own state instead of mixing with an older one.
-    name = f"actions-{tag}-b{n}-{STATE_LAYOUT}"
-    s = ActionStateStream(spark, data_dir, state_dir or work_path(spark, "streams", name), n)
+    name = f"actions-{hashlib.sha1(source.encode()).hexdigest()[:12]}-{STATE_LAYOUT}"
+    s = ActionStateStream(spark, data_dir, state_dir or work_path(spark, "streams", name))
     s.run(source)
     return s
 

@@ -16,13 +16,10 @@ from reelgraph.functions.keys import normalized_action, user_key
 from reelgraph.functions.ranking import top_n_per_group
 from reelgraph.session import source_path
 from reelgraph.sources.tables import table_path
-from reelgraph.streaming.actions import action_stream
+from reelgraph.streaming.actions import action_stream, run_available
 
 INTEREST = ("add_watchlist", "mark_watched", "like")
 COUNTS = "day date, title string, n_users long"
-# Keeps the state on the executors' disks instead of in their memory.
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
 def interested_users(actions: DataFrame) -> DataFrame:
@@ -41,13 +38,7 @@ def update_trending(spark: SparkSession, source: str, state_dir: str, n: int = 1
     def keep(raised: DataFrame, batch: int) -> None:
         raised.write.mode("overwrite").parquet(f"{state_dir}/counts/batch={batch}")
 
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ON_DISK)
-    try:
-        interested_users(action_stream(spark, source, files_per_trigger)).writeStream.foreachBatch(keep).outputMode(
-            "update").option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
-    finally:
-        spark.conf.set(_PROVIDER, before)
+    run_available(interested_users(action_stream(spark, source, files_per_trigger)), keep, f"{state_dir}/checkpoint")
     counts = spark.read.schema(COUNTS).parquet(f"{state_dir}/counts").groupBy("day", "title").agg(F.max("n_users").alias("n_users"))
     return top_n_per_group(counts, ["day"], [F.col("n_users").desc(), F.col("title")], n).select(
         "day", F.col("rank").cast("int"), "title", "n_users")

@@ -126,7 +126,7 @@ def test_stream_fed_out_of_order_equals_batch(spark, scratch):
     spark.createDataFrame(files, "path string, body string, modified timestamp_ntz").write.mode("overwrite").parquet(
         os.path.join(data_dir, "user_files.parquet")
     )
-    stream = ActionStateStream(spark, data_dir, os.path.join(scratch, "stream-state"), buckets=4)
+    stream = ActionStateStream(spark, data_dir, os.path.join(scratch, "stream-state"))
     # Files arrive one after another, the later rows first; the stream runs
     # after each arrival.
     chunks = [rows[i : i + 90] for i in range(0, len(rows), 90)]
@@ -141,7 +141,7 @@ def test_stream_fed_out_of_order_equals_batch(spark, scratch):
     stream.run(src)
     again = {tuple(r) for r in stream.table("watchlists").select("user_key", "list", "title", "pos").collect()}
     assert again == expected_lists
-    whole = ActionStateStream(spark, data_dir, os.path.join(scratch, "stream-state-2"), buckets=3)
+    whole = ActionStateStream(spark, data_dir, os.path.join(scratch, "stream-state-2"))
     whole.run(src, files_per_trigger=100)
     once = {tuple(r) for r in whole.table("watchlists").select("user_key", "list", "title", "pos").collect()}
     assert once == expected_lists
