@@ -37,6 +37,8 @@ WIDE_GROUP = 512
 SKETCH = 6
 QUERIES = 256
 _COLUMNS = 1 << 14
+# Bits of the table that tells likely copies from other texts.
+BITS = 1 << 26
 
 
 def _needed(n, percent: int):
@@ -146,6 +148,21 @@ def shared_shingles(docs: DataFrame, width: int = 5) -> DataFrame:
     return found.groupBy("batch").applyInPandas(_count_repeated, "doc_id long, n_shingles long, n_shared long")
 
 
+def likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without nearly all that aren't ``wanted``, found without a shuffle, so that a
+    join moves few other texts.
+
+    The hashes of the wanted ids set bits of a table of ``BITS`` bits, which is broadcast: 8 MB
+    at any number of documents.  The more bits are set, the more others pass."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(BITS))
+    place = lambda: (F.shiftright(bit, 15).alias("page"), bit.bitwiseAND(F.lit(32767)).alias("bit"))
+    pages = wanted.select(*place()).groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    found = docs.select("*", *place()).join(F.broadcast(pages), "page")
+    byte = F.conv(F.hex(F.substring("bits", (F.shiftright("bit", 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    mask = F.pow(F.lit(2), F.col("bit") % 8).cast("int")
+    return found.where(byte.bitwiseAND(mask) != 0).select(docs.columns)
+
+
 def _sets(width: int):
     def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -223,7 +240,8 @@ def similar_texts(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFra
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     sizes = shared_shingles(docs, width).checkpoint()
     enough = (F.col("n_shingles") > 0) & (F.col("n_shared") * 100 >= F.col("n_shingles") * percent)
-    kept = docs.join(sizes.where(enough).select("doc_id"), "doc_id", "left_semi")
+    wanted = sizes.where(enough).select("doc_id")
+    kept = likely(docs, wanted).join(wanted, "doc_id", "left_semi")
     found = kept.mapInPandas(
         _sets(width), "doc_id long, n long, same binary, least array<long>, shingles array<long>"
     ).checkpoint()
