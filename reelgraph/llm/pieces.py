@@ -27,11 +27,15 @@ BATCH = 400_000
 LATTICES = 200_000
 FRESH = 20_000
 _BASE = 0x9E3779B97F4A7C15
+# Gives the hashes of short pieces high bits of their own.
+_SPREAD = 0xBF58476D1CE4E5B9
 # Stands for a blank sign in the text itself, which is spelled in bytes; no text
 # has a lone surrogate.
 _SIGN = "\udfff"
 # Weight of a character that has no piece and is spelled in bytes.
 _RARE = 1e-12
+# No piece ends here.
+_NONE = np.iinfo(np.int32).min
 
 
 class Pieces:
@@ -53,8 +57,11 @@ class Pieces:
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(own, np.int32)[order]
         self.weight = ((np.arange(len(own)) + 10.0) ** -power)[order]
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[self.hashes >> np.uint64(44)] = True
+        # By the first 20 bits of a hash: the first piece with these or higher bits.
+        self.near = np.searchsorted(self.hashes, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44))
+        # By 24 bits: whether a piece may begin with a text of that hash.
+        self.begun = np.zeros(1 << 24, bool)
+        self.begun[[self._hash(n[:k]) >> 40 for n in names for k in range(1, len(n) + 1)]] = True
         self.byte = {int(model.id_to_piece(i)[1:-1], 16): i for i in range(len(model)) if model.is_byte(i)}
         self.raw = [b""] * len(model)
         for i, name in zip(own, names):
@@ -71,12 +78,12 @@ class Pieces:
         total = 0
         for char in piece:
             total = (total * _BASE + ord(char) + 1) % 2**64
-        return total
+        return total * _SPREAD % 2**64
 
     def _forget(self) -> None:
-        """Known words by their first node, and the edges of all nodes."""
+        """Known words by their first node, each node's first edge, and all edges."""
         self.known: dict[str, int] = {}
-        self.nodes = 0
+        self.begin = np.zeros(0, np.int64)
         self.share, self.size, self.piece = np.zeros(0), np.zeros(0, np.int8), np.zeros(0, np.int32)
 
     def _filter(self, words: list[str]) -> None:
@@ -85,43 +92,60 @@ class Pieces:
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
         size = np.array([len(w) for w in words])
         start = np.cumsum(size) - size
-        place = np.arange(len(codes)) - np.repeat(start, size)
         weight, piece = np.zeros((len(codes), self.longest)), np.zeros((len(codes), self.longest), np.int32)
-        run = np.zeros(len(codes) + 1, np.uint64)
+        # From every character on, as far as some piece begins like the text.
+        at, end, run = np.arange(len(codes)), np.repeat(start + size, size), np.zeros(len(codes), np.uint64)
+        spelled = codes.astype(np.uint64) + np.uint64(1)
+        bare, crossed = np.ones(len(codes), bool), np.zeros(len(codes) + 1, np.int64)
         for n in range(self.longest):
-            run[1:] = run[:-1] * np.uint64(_BASE) + codes + np.uint64(1)
-            run[0] = 0
-            at = np.flatnonzero(self.maybe[run[1:] >> np.uint64(44)] & (place >= n))
-            found = np.minimum(np.searchsorted(self.hashes, run[at + 1]), len(self.hashes) - 1)
-            right = self.hashes[found] == run[at + 1]
-            weight[at[right], n], piece[at[right], n] = self.weight[found[right]], self.ids[found[right]]
-        bare = ~weight.any(axis=1)
+            run = run * np.uint64(_BASE) + spelled[at + n]
+            key = run * np.uint64(_SPREAD)
+            found = np.minimum(self.near[key >> np.uint64(44)], len(self.hashes) - 1)
+            apart = np.flatnonzero(self.hashes[found] < key)
+            while len(apart):
+                found[apart] = np.minimum(found[apart] + 1, len(self.hashes) - 1)
+                apart = apart[(self.hashes[found[apart]] < key[apart]) & (found[apart] < len(self.hashes) - 1)]
+            right = np.flatnonzero(self.hashes[found] == key)
+            first, last = at[right], at[right] + n
+            weight[last, n], piece[last, n], bare[last] = self.weight[found[right]], self.ids[found[right]], False
+            crossed[first + 1] += 1
+            crossed[last + 1] -= 1
+            on = np.flatnonzero(self.begun[key >> np.uint64(40)] & (at + n + 1 < end))
+            at, end, run = at[on], end[on], run[on]
         weight[bare, 0], piece[bare, 0] = _RARE, self.plain[codes[bare]]
+        # Where no piece reaches from one character to the next, all ways meet, and what
+        # comes behind has sums of its own.  So a long text without blanks is many parts.
+        open_ = np.cumsum(crossed)[: len(codes)] == 0
+        open_[start] = True
+        parts = np.flatnonzero(open_)
+        length = np.diff(np.append(parts, len(codes)))
         # The sums over the ways to the last characters, scaled to the latest.
-        reach = np.zeros((len(words), self.longest))
+        reach = np.zeros((len(parts), self.longest))
         reach[:, 0] = 1
-        rows = np.argsort(-size, kind="stable")
-        counts = np.searchsorted(-size[rows], -np.arange(1, size.max() + 1), side="right")
+        rows = np.argsort(-length, kind="stable")
+        parts, counts = parts[rows], np.searchsorted(-length[rows], -np.arange(1, length.max() + 1), side="right")
         for step, many in enumerate(counts):
-            own = rows[:many]
-            node = start[own] + step
-            ways = np.cumsum(weight[node] * reach[own], axis=1)
+            # No piece is longer than the way so far.
+            wide = min(step + 1, self.longest)
+            node, sums = parts[:many] + step, reach[:many, :wide]
+            here = weight[node, :wide]
+            ways = np.cumsum(here * sums, axis=1)
             # A character that no piece in use ends with is spelled in bytes.
             lost = ways[:, -1] <= 0
             if lost.any():
-                weight[node[lost], 0], piece[node[lost], 0] = _RARE, self.plain[codes[node[lost]]]
-                ways[lost] = (weight[node[lost]] * reach[own[lost]]).cumsum(axis=1)
+                here[lost, 0], piece[node[lost], 0] = _RARE, self.plain[codes[node[lost]]]
+                ways[lost] = (here[lost] * sums[lost]).cumsum(axis=1)
             total = ways[:, -1:]
-            reach[own, 1:] = reach[own, :-1] / total
-            reach[own, 0] = 1
-            used = weight[node] > 0
-            weight[node] = np.where(used, ways / total, 0)
+            weight[node, :wide] = np.where(here > 0, ways / total, 0)
+            further = min(wide + 1, self.longest)
+            reach[:many, 1:further] = reach[:many, : further - 1] / total
+            reach[:many, 0] = 1
         node, n = np.nonzero(weight)
-        self.share = np.append(self.share, self.nodes + node + weight[node, n])
+        self.known.update(zip(words, (len(self.begin) + start).tolist()))
+        self.begin = np.append(self.begin, len(self.share) + np.searchsorted(node, np.arange(len(codes))))
+        self.share = np.append(self.share, weight[node, n])
         self.size = np.append(self.size, (n + 1).astype(np.int8))
         self.piece = np.append(self.piece, piece[node, n])
-        self.known.update(zip(words, (self.nodes + start).tolist()))
-        self.nodes += len(codes)
 
     def encode(self, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
         """The sampled ids of each text."""
@@ -134,6 +158,7 @@ class Pieces:
         many = np.array([len(w) for w in words])
         first = np.array([self.known[w] for ws in words for w in ws], np.int64)
         left = np.array([len(w) for ws in words for w in ws], np.int64)
+        size, behind = left.copy(), np.cumsum(left)
         owner = np.repeat(np.arange(len(texts)), many)
         place = np.arange(len(first)) - np.repeat(np.cumsum(many) - many, many)
         seed = mix(mix(keys.astype(np.int64).view(np.uint64))[owner] + place.astype(np.uint64))
@@ -141,14 +166,20 @@ class Pieces:
         while len(at):
             end = left[at]
             drawn = (mix(seed[at] + end.astype(np.uint64)) >> np.uint64(34)) * 2.0**-30
-            edge = np.searchsorted(self.share, first[at] + end - 1 + drawn, side="right")
+            edge = self.begin[first[at] + end - 1]
+            later = np.flatnonzero(self.share[edge] <= drawn)
+            while len(later):
+                edge[later] += 1
+                later = later[self.share[edge[later]] <= drawn[later]]
             found.append((at, end, self.piece[edge]))
             left[at] = end - self.size[edge]
             at = at[left[at] > 0]
-        word, end, ids = (np.concatenate(x) for x in zip(*found))
-        order = np.lexsort((end, word))
-        ids = ids[order]
-        parts = np.split(ids, np.cumsum(np.bincount(owner[word], minlength=len(texts)))[:-1])
+        # Each piece has the place of its last character, which puts them in order.
+        placed = np.full(behind[-1] + 1 if len(behind) else 0, _NONE, np.int32)
+        for word, end, ids in found:
+            placed[behind[word] - size[word] + end] = ids
+        text_ends = np.append(0, behind)[np.cumsum(many)]
+        parts = [x[x != _NONE] for x in np.split(placed, text_ends[:-1] + 1)]
         return [self._spell(x) if (x < 0).any() else x for x in parts]
 
     def _spell(self, ids: np.ndarray) -> np.ndarray:
@@ -158,7 +189,7 @@ class Pieces:
         return np.array(out)
 
     def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.raw.__getitem__, ids))[1:].decode("utf-8", "surrogatepass")
+        return b"".join(map(self.raw.__getitem__, ids.tolist()))[1:].decode("utf-8", "surrogatepass")
 
 
 def sample_pieces(docs: DataFrame, model_path: str, power: float = 1.0) -> DataFrame:
