@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ _BLANK = "▁"
 _WORD = re.compile(f"{_BLANK}+[^{_BLANK}]*")
 # Words that are sampled together, lattices kept, and those made together.
 BATCH = 400_000
-LATTICES = 200_000
+LATTICES = 400_000
 FRESH = 20_000
 _BASE = 0x9E3779B97F4A7C15
 # Gives the hashes of short pieces high bits of their own.
@@ -53,7 +54,8 @@ class Pieces:
         own.sort(key=lambda i: (-model.get_score(i), i))
         names = [model.id_to_piece(i) for i in own]
         self.longest = max(map(len, names))
-        hashes = np.array([self._hash(n) for n in names], np.uint64)
+        begun = [self._hashes(n) for n in names]
+        hashes = np.array([own[-1] for own in begun], np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(own, np.int32)[order]
         self.weight = ((np.arange(len(own)) + 10.0) ** -power)[order]
@@ -61,7 +63,7 @@ class Pieces:
         self.near = np.searchsorted(self.hashes, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44))
         # By 24 bits: whether a piece may begin with a text of that hash.
         self.begun = np.zeros(1 << 24, bool)
-        self.begun[[self._hash(n[:k]) >> 40 for n in names for k in range(1, len(n) + 1)]] = True
+        self.begun[np.concatenate(begun) >> np.uint64(40)] = True
         self.byte = {int(model.id_to_piece(i)[1:-1], 16): i for i in range(len(model)) if model.is_byte(i)}
         self.raw = [b""] * len(model)
         for i, name in zip(own, names):
@@ -74,17 +76,19 @@ class Pieces:
         self._forget()
 
     @staticmethod
-    def _hash(piece: str) -> int:
-        total = 0
+    def _hashes(piece: str) -> np.ndarray:
+        """Hashes of all beginnings of a piece, the whole one last."""
+        total, found = 0, []
         for char in piece:
             total = (total * _BASE + ord(char) + 1) % 2**64
-        return total * _SPREAD % 2**64
+            found.append(total)
+        return np.array(found, np.uint64) * np.uint64(_SPREAD)
 
     def _forget(self) -> None:
         """Known words by their first node, each node's first edge, and all edges."""
         self.known: dict[str, int] = {}
-        self.begin = np.zeros(0, np.int64)
-        self.share, self.size, self.piece = np.zeros(0), np.zeros(0, np.int8), np.zeros(0, np.int32)
+        self.begin = np.zeros(0, np.int32)
+        self.share, self.size, self.piece = np.zeros(0, np.float32), np.zeros(0, np.int8), np.zeros(0, np.int32)
 
     def _filter(self, words: list[str]) -> None:
         """Adds the words' lattices.  Each character is a node, whose edges are the
@@ -142,8 +146,8 @@ class Pieces:
             reach[:many, 0] = 1
         node, n = np.nonzero(weight)
         self.known.update(zip(words, (len(self.begin) + start).tolist()))
-        self.begin = np.append(self.begin, len(self.share) + np.searchsorted(node, np.arange(len(codes))))
-        self.share = np.append(self.share, weight[node, n])
+        self.begin = np.append(self.begin, (len(self.share) + np.searchsorted(node, np.arange(len(codes)))).astype(np.int32))
+        self.share = np.append(self.share, weight[node, n].astype(np.float32))
         self.size = np.append(self.size, (n + 1).astype(np.int8))
         self.piece = np.append(self.piece, piece[node, n])
 
@@ -152,12 +156,13 @@ class Pieces:
         words = [_WORD.findall(_BLANK + t.replace(_BLANK, _SIGN).replace(" ", _BLANK)) for t in texts]
         if len(self.known) > LATTICES:
             self._forget()
-        fresh = list({w for ws in words for w in ws}.difference(self.known))
+        every = list(chain.from_iterable(words))
+        fresh = list(set(every).difference(self.known))
         for low in range(0, len(fresh), FRESH):
             self._filter(fresh[low : low + FRESH])
         many = np.array([len(w) for w in words])
-        first = np.array([self.known[w] for ws in words for w in ws], np.int64)
-        left = np.array([len(w) for ws in words for w in ws], np.int64)
+        first = np.fromiter(map(self.known.__getitem__, every), np.int64, len(every))
+        left = np.fromiter(map(len, every), np.int64, len(every))
         size, behind = left.copy(), np.cumsum(left)
         owner = np.repeat(np.arange(len(texts)), many)
         place = np.arange(len(first)) - np.repeat(np.cumsum(many) - many, many)
