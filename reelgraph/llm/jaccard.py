@@ -240,8 +240,9 @@ def similar_texts(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFra
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     sizes = shared_shingles(docs, width).checkpoint()
     enough = (F.col("n_shingles") > 0) & (F.col("n_shared") * 100 >= F.col("n_shingles") * percent)
-    wanted = sizes.where(enough).select("doc_id")
-    kept = likely(docs, wanted).join(wanted, "doc_id", "left_semi")
+    wanted = sizes.where(enough).select("doc_id").distinct()
+    # An inner join: Spark would move a semi join before the filter.
+    kept = likely(docs, wanted).join(wanted, "doc_id")
     found = kept.mapInPandas(
         _sets(width), "doc_id long, n long, same binary, least array<long>, shingles array<long>"
     ).checkpoint()
