@@ -16,6 +16,7 @@ Three exact filters keep the work near the number of truly similar texts:
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -148,6 +149,13 @@ def shared_shingles(docs: DataFrame, width: int = 5) -> DataFrame:
     return found.groupBy("batch").applyInPandas(_count_repeated, "doc_id long, n_shingles long, n_shared long")
 
 
+def _let_go(rows: DataFrame) -> None:
+    """Lets Spark delete the shuffle files of tables that are stored by now.  It does so when
+    the driver's memory is cleared of what stood for them, which can take long otherwise."""
+    gc.collect()
+    rows.sparkSession.sparkContext._jvm.java.lang.System.gc()
+
+
 def likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``docs`` without nearly all that aren't ``wanted``, found without a shuffle, so that a
     join moves few other texts.
@@ -240,12 +248,15 @@ def similar_texts(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFra
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     sizes = shared_shingles(docs, width).checkpoint()
     enough = (F.col("n_shingles") > 0) & (F.col("n_shared") * 100 >= F.col("n_shingles") * percent)
+    _let_go(docs)
     wanted = sizes.where(enough).select("doc_id").distinct()
     # An inner join: Spark would move a semi join before the filter.
     kept = likely(docs, wanted).join(wanted, "doc_id")
     found = kept.mapInPandas(
         _sets(width), "doc_id long, n long, same binary, least array<long>, shingles array<long>"
     ).checkpoint()
+    kept = wanted = None
+    _let_go(docs)
     firsts = found.groupBy("same").agg(F.min("doc_id").alias("set_id")).checkpoint()
     members = found.select("doc_id", "same").join(firsts, "same").select("doc_id", "set_id")
     sets = found.join(firsts.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi")
@@ -254,14 +265,19 @@ def similar_texts(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFra
     sets = sets.join(left, "doc_id", "left_semi").withColumnRenamed("doc_id", "set_id").drop("same").checkpoint()
 
     # The rarest shingles of each set, of those that several sets have.
-    held = sets.select("set_id", "n", F.explode("shingles").alias("shingle"))
+    held = sets.select("set_id", F.explode("shingles").alias("shingle"))
     common = held.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
     held = held.join(common, "shingle")
     by_set = Window.partitionBy("set_id")
-    spare = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.count("*").over(by_set))
-    rare = held.withColumn("spare", spare).where("spare > 0")
-    rare = rare.withColumn("place", F.row_number().over(by_set.orderBy("times", "shingle")))
-    rare = rare.where("place <= spare").select("set_id", "shingle").checkpoint()
+    placed = held.select(
+        "set_id", "shingle", F.count("*").over(by_set).alias("shared"),
+        F.row_number().over(by_set.orderBy("times", "shingle")).alias("place"))
+    # The sizes join here: the rows above are many, and moved twice.
+    spare = F.col("shared") - F.ceil(F.col("n") * percent / 100) + 1
+    rare = placed.join(sets.select("set_id", "n"), "set_id").where(F.col("place") <= spare)
+    rare = rare.select("set_id", "shingle").checkpoint()
+    held = common = placed = None
+    _let_go(docs)
     sets = sets.join(rare.select("set_id").distinct(), "set_id", "left_semi").checkpoint()
 
     # Similar sets are likely to agree in some of their least hashes.  The parts
