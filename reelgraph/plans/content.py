@@ -176,7 +176,8 @@ def train_taste_profiles(spark: SparkSession, data_dir: str, out_path: str | Non
     """The taste profiles of all users with stored ratings, trained anew where they are
     out of date; stored profiles of other users stay."""
     catalog = shared_catalog(spark, data_dir)
-    return stored_taste_profiles(spark, data_dir, catalog, enhanced_terms(catalog, max_terms=MAX_TERMS), out_path)
+    terms = enhanced_terms(catalog, max_terms=MAX_TERMS).checkpoint()
+    return stored_taste_profiles(spark, data_dir, catalog, terms, out_path)
 
 
 def stored_taste_profiles(
@@ -198,5 +199,5 @@ def taste_lists(profiles: DataFrame, seeds: DataFrame, terms: DataFrame, n: int
 def recommend_taste(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Recommendations by the stored taste profiles, which are refreshed where needed."""
     catalog = shared_catalog(spark, data_dir)
-    terms = enhanced_terms(catalog, max_terms=MAX_TERMS)
+    terms = enhanced_terms(catalog, max_terms=MAX_TERMS).checkpoint()
     return taste_lists(stored_taste_profiles(spark, data_dir, catalog, terms), seeds(spark, data_dir, catalog), terms, n)
