@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -83,3 +85,22 @@ def source_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     one input never mixes with another's."""
     source = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
     return work_path(spark, *parts[:-1], f"{parts[-1]}-{source}")
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark deletes a query's shuffle files as soon as it has run.
+
+    For jobs of many steps that store each step's result: their disk use is then that of
+    the largest step, not of all.  Frames that are to be run more than once, such as a
+    job's result, must be made after the block."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
