@@ -16,7 +16,6 @@ Three exact filters keep the work near the number of truly similar texts:
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 
 from reelgraph.llm.components import components, least_reached, spread
 from reelgraph.llm.words import mix, shingle_set
+from reelgraph.session import brief_shuffles
 
 # Shingles that a task sorts at a time; text bytes per bucket of shingles.
 BATCH = 2_000_000
@@ -149,13 +149,6 @@ def shared_shingles(docs: DataFrame, width: int = 5) -> DataFrame:
     return found.groupBy("batch").applyInPandas(_count_repeated, "doc_id long, n_shingles long, n_shared long")
 
 
-def _let_go(rows: DataFrame) -> None:
-    """Lets Spark delete the shuffle files of tables that are stored by now.  It does so when
-    the driver's memory is cleared of what stood for them, which can take long otherwise."""
-    gc.collect()
-    rows.sparkSession.sparkContext._jvm.java.lang.System.gc()
-
-
 def likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``docs`` without nearly all that aren't ``wanted``, found without a shuffle, so that a
     join moves few other texts.
@@ -236,27 +229,17 @@ def _linked(tasks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy("task").applyInPandas(_compare(percent), "a long, b long")
 
 
-def similar_texts(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``docs``.
-
-    Two texts link when the Jaccard similarity of their sets of ``width``-word
-    shingles is at least ``percent`` hundredths; ``component_id`` is the
-    smallest doc_id reachable by links.  Texts that are null or have no word
-    have an empty set and link with nothing; rows with a null doc_id are
-    left out.  A doc_id is expected once; further columns are ignored.
-    """
-    docs = docs.where("doc_id is not null").select("doc_id", "text")
+def _connected(docs: DataFrame, percent: int, width: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored tables: (doc_id, n_shingles, n_shared) of all texts, the set of each text
+    with likely partners (doc_id, set_id), and the component of each linked set."""
     sizes = shared_shingles(docs, width).checkpoint()
     enough = (F.col("n_shingles") > 0) & (F.col("n_shared") * 100 >= F.col("n_shingles") * percent)
-    _let_go(docs)
     wanted = sizes.where(enough).select("doc_id").distinct()
     # An inner join: Spark would move a semi join before the filter.
     kept = likely(docs, wanted).join(wanted, "doc_id")
     found = kept.mapInPandas(
         _sets(width), "doc_id long, n long, same binary, least array<long>, shingles array<long>"
     ).checkpoint()
-    kept = wanted = None
-    _let_go(docs)
     firsts = found.groupBy("same").agg(F.min("doc_id").alias("set_id")).checkpoint()
     members = found.select("doc_id", "same").join(firsts, "same").select("doc_id", "set_id")
     sets = found.join(firsts.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi")
@@ -276,8 +259,6 @@ def similar_texts(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFra
     spare = F.col("shared") - F.ceil(F.col("n") * percent / 100) + 1
     rare = placed.join(sets.select("set_id", "n"), "set_id").where(F.col("place") <= spare)
     rare = rare.select("set_id", "shingle").checkpoint()
-    held = common = placed = None
-    _let_go(docs)
     sets = sets.join(rare.select("set_id").distinct(), "set_id", "left_semi").checkpoint()
 
     # Similar sets are likely to agree in some of their least hashes.  The parts
@@ -319,7 +300,22 @@ def similar_texts(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFra
     )
     opened = opened.select(F.struct("group", "part").alias("task"), "set_id", F.lit(False).alias("asks"))
     links = links.union(_linked(queries.union(opened), sets, percent))
-    whole = members.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
+    return sizes, members, components(links)
+
+
+def similar_texts(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every row of ``docs``.
+
+    Two texts link when the Jaccard similarity of their sets of ``width``-word
+    shingles is at least ``percent`` hundredths; ``component_id`` is the
+    smallest doc_id reachable by links.  Texts that are null or have no word
+    have an empty set and link with nothing; rows with a null doc_id are
+    left out.  A doc_id is expected once; further columns are ignored.
+    """
+    docs = docs.where("doc_id is not null").select("doc_id", "text")
+    with brief_shuffles(docs.sparkSession):
+        sizes, members, linked = _connected(docs, percent, width)
+    whole = members.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
     whole = whole.select("doc_id", F.coalesce("component", "set_id").alias("component_id"))
     return sizes.join(whole, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
