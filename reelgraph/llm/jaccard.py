@@ -17,6 +17,7 @@ Three exact filters keep the work near the number of truly similar texts:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -183,50 +184,70 @@ def _sets(width: int):
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Sizes of all intersections, by matrix products over slices of the
     shingles, so that memory doesn't grow with the texts' length."""
-    values, at = np.unique(np.concatenate(left + right), return_inverse=True)
-    rows = np.repeat(np.arange(len(left) + len(right)), [len(s) for s in left + right])
+    sets = left if left is right else left + right
+    values, at = np.unique(np.concatenate(sets), return_inverse=True)
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     total = np.zeros((len(left), len(right)), np.float64)
     order = np.argsort(at, kind="stable")
     at, rows = at[order], rows[order]
     for low in range(0, len(values), _COLUMNS):
         i, j = np.searchsorted(at, (low, low + _COLUMNS))
-        held = np.zeros((len(left) + len(right), min(_COLUMNS, len(values) - low)), np.float32)
+        held = np.zeros((len(sets), min(_COLUMNS, len(values) - low)), np.float32)
         held[rows[i:j], at[i:j] - low] = 1
-        total += held[: len(left)] @ held[len(left) :].T
+        total += held[: len(left)] @ held[len(sets) - len(right) :].T
     return total
 
 
-def _compare(percent: int):
+def _near(ids: np.ndarray, n: np.ndarray, sets: np.ndarray, asks: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Compares the queries of a task with the group's members, and the members
     with each other where there are no queries; (a, b) with the smallest set
     that each is connected with here."""
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, n = rows["set_id"].to_numpy(), rows["n"].to_numpy()
-        sets = [np.asarray(s, np.int64) for s in rows["shingles"]]
-        asks = rows["asks"].to_numpy(bool)
-        members = np.flatnonzero(~asks)
-        queries = np.flatnonzero(asks) if asks.any() else members
-        union = np.unique(np.concatenate([sets[i] for i in members])) if len(members) else np.zeros(0, np.int64)
+    members = queries = np.flatnonzero(~asks)
+    if asks.any() and len(members):
+        union = np.unique(np.concatenate([sets[i] for i in members]))
+        queries = np.flatnonzero(asks)
         at = [np.searchsorted(union, sets[i]) for i in queries]
         bound = [(np.append(union, 0)[p] == sets[i])[p < len(union)].sum() for p, i in zip(at, queries)]
         queries = queries[np.array(bound, np.int64) >= _needed(n[queries], percent)]
-        root = np.arange(len(ids))
-        if len(queries) and len(members):
-            both = _overlaps([sets[i] for i in queries], [sets[i] for i in members])
-            near = 100 * both >= percent * (n[queries][:, None] + n[members][None, :] - both)
-            a, b = np.nonzero(near)
-            a, b = queries[a], members[b]
-            rank = np.argsort(np.argsort(ids, kind="stable"), kind="stable")
-            root = np.argsort(rank, kind="stable")[least_reached(rank[a], rank[b], len(ids))[rank]]
-        return pd.DataFrame({"a": ids, "b": ids[root]})[ids != ids[root]]
+    if not len(queries) or not len(members):
+        return ids[:0], ids[:0]
+    held = [sets[i] for i in members]
+    both = _overlaps(held if queries is members else [sets[i] for i in queries], held)
+    a, b = np.nonzero(100 * both >= percent * (n[queries][:, None] + n[members][None, :] - both))
+    order = np.argsort(ids, kind="stable")
+    rank = np.argsort(order, kind="stable")
+    root = ids[order[least_reached(rank[queries[a]], rank[members[b]], len(ids))[rank]]]
+    return ids[ids != root], root[ids != root]
+
+
+def _compare(percent: int):
+    """Compares the sets of each task; the rows come sorted by task."""
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for frame in chain(frames, [None]):
+            if frame is not None:
+                rest = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+            if rest is None:
+                return
+            tasks, ids, n, asks, sets = (rest[c].to_numpy() for c in ("task", "set_id", "n", "asks", "shingles"))
+            cuts = [0, *np.flatnonzero(tasks[1:] != tasks[:-1]) + 1]
+            if frame is None:
+                cuts.append(len(rest))
+            found = [_near(ids[i:j], n[i:j], sets[i:j], asks[i:j], percent) for i, j in zip(cuts, cuts[1:]) if j - i > 1]
+            if found:
+                yield pd.DataFrame({"a": np.concatenate([a for a, _ in found]), "b": np.concatenate([b for _, b in found])})
+            rest = rest.iloc[cuts[-1] :]
 
     return compare
 
 
 def _linked(tasks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    rows = tasks.join(sets.select("set_id", "n", "shingles"), "set_id")
-    return rows.groupBy("task").applyInPandas(_compare(percent), "a long, b long")
+    """Links (a, b) within ``tasks`` (task, set_id, asks).  Many small tasks share a
+    partition and are read one after the other.  Should two have one hash, they are
+    compared as one, which loses nothing."""
+    rows = tasks.withColumn("task", F.xxhash64("task")).join(sets.select("set_id", "n", "shingles"), "set_id")
+    return rows.repartition("task").sortWithinPartitions("task").mapInPandas(_compare(percent), "a long, b long")
 
 
 def _connected(docs: DataFrame, percent: int, width: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -269,7 +290,11 @@ def _connected(docs: DataFrame, percent: int, width: int) -> tuple[DataFrame, Da
     part = spread(F.col("set_id"), F.ceil(F.col("many") / GROUP)).alias("part")
     placed = placed.withColumn("task", F.struct("turn", "least", part))
     shared = placed.select("task", F.col("pivot").alias("set_id")).distinct()
-    tasks = placed.select("task", "set_id").union(shared).distinct().withColumn("asks", F.lit(False))
+    tasks = placed.select("task", "set_id").union(shared).distinct()
+    # Several least hashes often bring the same sets together; one of these groups is enough.
+    marks = F.struct(F.count("*"), F.bit_xor(F.xxhash64("set_id")), F.bit_xor(F.xxhash64(F.lit(1), F.col("set_id"))))
+    once = tasks.groupBy("task").agg(marks.alias("sets")).groupBy("sets").agg(F.min("task").alias("task"))
+    tasks = tasks.join(once.select("task"), "task", "left_semi").withColumn("asks", F.lit(False))
     links = _linked(tasks, sets, percent).checkpoint()
     joined = sets.select("set_id").join(
         components(links).withColumnRenamed("node", "set_id"), "set_id", "left"
