@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +42,12 @@ def ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def added_tokens() -> dict[str, int]:
+    """The tokens that the vocabulary has besides its ranks, with their ids."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with at least three quarters of their five-word
     shingles in common."""
@@ -88,7 +95,7 @@ def documents_with_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in training sequences of 2048 tokens."""
-    return pack_documents(_documents(spark, data_dir), ranks_path()).select(
+    return pack_documents(_documents(spark, data_dir), ranks_path(), added_tokens()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 

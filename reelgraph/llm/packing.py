@@ -15,7 +15,8 @@ from __future__ import annotations
 import base64
 import uuid
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from types import MappingProxyType
 
 import numpy as np
 import pandas as pd
@@ -34,16 +35,16 @@ K1, B = 1.2, 0.75
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def encoder(path: str) -> Callable[[str], np.ndarray]:
+def encoder(path: str, added: Mapping[str, int]) -> Callable[[str], np.ndarray]:
     """Encodes with a byte-level BPE vocabulary, given as a file of ranks (a
-    base64 token and its id on each line).  Special tokens in a text are
-    ordinary text."""
+    base64 token and its id on each line).  ``added`` are the tokens that stand for
+    themselves wherever a text has them."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    model = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.array(model.encode_ordinary(text), np.uint32)
+    model = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=dict(added))
+    return lambda text: np.array(model.encode(text, allowed_special="all"), np.uint32)
 
 
 def _vocabulary(path: str) -> int:
@@ -180,20 +181,24 @@ def _pack(docs: list[np.ndarray], window: int, weight: np.ndarray, mean: float)
         sequence += 1
 
 
-def pack_documents(docs: DataFrame, ranks_path: str, end_id: int = 1, window: int = WINDOW) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, ranks_path: str, added: Mapping[str, int] = MappingProxyType({}), end_id: int = 1, window: int = WINDOW
+) -> DataFrame:
     """One row per piece of a document: doc_id, start (its document's ids before
     it), length, ids (little-endian unsigned 32-bit), doc_tokens, sequence_id
     and offset (in the sequence, without gaps).
 
     Every document is encoded whole and ends with ``end_id``, so a null or
     empty text is that id alone.  Each id lies in exactly one piece, and no
-    sequence is longer than ``window``.  Further columns are ignored.
+    sequence is longer than ``window``.  ``added`` gives the ids of tokens that the
+    file of ranks lacks, such as an end mark.  Further columns are ignored.
     """
-    vocabulary = max(_vocabulary(ranks_path), end_id + 1)
+    added = dict(added)
+    vocabulary = max(_vocabulary(ranks_path), end_id + 1, *(i + 1 for i in added.values()))
     kind = "<u2" if vocabulary <= 1 << 16 else "<u4"
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = encoder(ranks_path)
+        ids = encoder(ranks_path, added)
         for frame in frames:
             frame["ids"] = [np.append(ids(t or ""), np.uint32(end_id)).astype(kind).tobytes() for t in frame.pop("text")]
             yield frame
