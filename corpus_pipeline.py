@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.llm.jaccard import similar_texts
-from reelgraph.llm.jobs import pseudonym_key, ranks_path
+from reelgraph.llm.jobs import added_tokens, pseudonym_key, ranks_path
 from reelgraph.llm.lines import remove_repeated_lines
 from reelgraph.llm.packing import pack_documents
 from reelgraph.llm.pseudonyms import replace_personal
@@ -53,7 +53,7 @@ def hide_personal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Packs what is left into training sequences."""
-    return pack_documents(docs, ranks_path())
+    return pack_documents(docs, ranks_path(), added_tokens())
 
 
 STAGES = [
