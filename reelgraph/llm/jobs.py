@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from reelgraph.llm.packing import pack_documents
 from reelgraph.llm.pieces import sample_pieces
 from reelgraph.llm.pseudonyms import replace_personal
 from reelgraph.llm.quality import rank_quality
+from reelgraph.session import work_path
+from reelgraph.sources.models import stored_once
 
 # Names the key of the pseudonyms.  Set it to a secret: whoever knows the key can
 # restore the numbers.
@@ -33,8 +36,14 @@ def held_out(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts == 2
 
 
-def pseudonym_key() -> str:
-    return os.environ.get(KEY_VARIABLE, "reelgraph")
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key that the environment names, or else one that is drawn at random once and
+    kept in the shared folder, so that later runs give the same pseudonyms."""
+    key = os.environ.get(KEY_VARIABLE)
+    if key:
+        return key
+    drawn = spark.range(1).select(F.lit(secrets.token_hex(32)).alias("key"))
+    return stored_once(spark, work_path(spark, "pseudonyms", "key"), lambda: drawn).first()["key"]
 
 
 def ranks_path() -> str:
@@ -90,7 +99,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_with_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms."""
-    return replace_personal(_documents(spark, data_dir), pseudonym_key()).select("doc_id", "text", "n_found")
+    return replace_personal(_documents(spark, data_dir), pseudonym_key(spark)).select("doc_id", "text", "n_found")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
