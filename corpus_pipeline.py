@@ -48,7 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def hide_personal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replaces personal data by pseudonyms."""
-    return _counted(replace_personal(docs, pseudonym_key()))
+    return _counted(replace_personal(docs, pseudonym_key(spark)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
