@@ -149,3 +149,25 @@ def test_symmetric_mode_equals_full(spark, k):
         a = sorted((r.lkey, r.rkey, round(r.score, 9)) for r in full)
         b = sorted((r.lkey, r.rkey, round(r.score, 9)) for r in half)
         assert a == b
+
+
+def test_rows_travel_a_few_times_whatever_the_number_of_blocks(spark):
+    rng = np.random.default_rng(3)
+    df = _df(spark, [(i, f"f{j}", 1.0) for i in range(400) for j in rng.choice(50, 5, replace=False)], "long")
+    best = blocked_top_k(df, df, 3, exclude_self=True, keys_per_block=4)
+    plan = best._jdf.queryExecution()
+    best.collect()
+    sent = []
+
+    def walk(node):
+        if node.nodeName() == "Exchange":
+            sent.append(node.metrics().apply("shuffleRecordsWritten").value())
+        for found in ([node.executedPlan()] if node.nodeName() == "AdaptiveSparkPlan" else [node.plan()] if "QueryStage" in node.nodeName() else []):
+            walk(found)
+        children = node.children()
+        for i in range(children.size()):
+            walk(children.apply(i))
+
+    walk(plan.executedPlan())
+    # With 100 blocks on each side, a row for every entry and block would make 200,000.
+    assert 0 < max(sent) <= 10 * 400
