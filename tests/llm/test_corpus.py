@@ -22,6 +22,7 @@ from reelgraph.llm.lm import score_texts
 from reelgraph.llm.packing import _Index, pack_documents
 from reelgraph.llm.pieces import sample_pieces
 from reelgraph.llm.pseudonyms import replace_personal
+from reelgraph.llm import quality
 from reelgraph.llm.quality import rank_quality
 
 SCHEMA = "doc_id long, text string, lang string, n_found string, component string"
@@ -259,3 +260,19 @@ def test_learned_operators_on_held_out_documents(spark, sf01, docs, empty):
     assert {r.lang_pred for r in identify_languages(docs, learn).where("doc_id < 3").collect()} == {"und"}
     assert rank_quality(docs, labels.limit(0), learn).count() == len(_texts())
     assert identify_languages(empty, learn).count() == 0 and rank_quality(empty, labels, learn).count() == 0
+
+
+def test_quality_is_learned_from_every_labelled_text(spark, monkeypatch):
+    monkeypatch.setattr(quality, "BLOCK", 50)
+    monkeypatch.setattr(quality, "FEWEST", 2)
+    known = spark.range(1000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 3, 0).otherwise(1).alias("quality"))
+    blocks = quality._dealt(known, 997, 3).groupBy("block").agg(F.collect_set("doc_id").alias("ids")).collect()
+    assert {x for r in blocks for x in r.ids} == set(range(1000))
+    assert len(blocks) == 21 and all(min(r.ids) < 3 <= max(r.ids) for r in blocks)
+    places = np.arange(300.0)[:, None]
+    gaps = quality._gaps(np.hstack([places, places * 1000]), places[:, 0] % 10 > 0)
+    assert len(gaps) == quality.PAIRS and gaps.shape[1] == 2
+    x = np.random.default_rng(4).normal(size=501)
+    rows = spark.createDataFrame([(float(v),) for v in x], "x double")
+    for share in (0.0, 0.137, 0.5, 1.0):
+        assert quality.exact_quantile(rows, share) == pytest.approx(np.quantile(x, share), abs=1e-12)
