@@ -30,7 +30,7 @@ def interested_users(actions: DataFrame) -> DataFrame:
     return users.dropDuplicates(["day", "title", "user_key"]).groupBy("day", "title").agg(F.count("*").alias("n_users"))
 
 
-def update_trending(spark: SparkSession, source: str, state_dir: str, n: int = 10, files_per_trigger: int = 1) -> DataFrame:
+def update_trending(spark: SparkSession, source: str, state_dir: str, n: int = 10, files_per_trigger: int | None = 1) -> DataFrame:
     """Reads what is new in ``source``, then returns the ``n`` titles of each day that most
     users showed interest in, ties in code-point order.  ``state_dir`` holds the stream's
     checkpoint and counts; a later run goes on from there."""
@@ -46,4 +46,5 @@ def update_trending(spark: SparkSession, source: str, state_dir: str, n: int = 1
 
 def stream_trending_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten titles of each day that most users listed, watched or liked."""
-    return update_trending(spark, table_path(data_dir, "user_actions"), source_path(spark, data_dir, "streams", "trending"))
+    source, state_dir = table_path(data_dir, "user_actions"), source_path(spark, data_dir, "streams", "trending")
+    return update_trending(spark, source, state_dir, files_per_trigger=None)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelgraph.functions.ranking import top_n_per_group
-from reelgraph.sources.tables import read_table
-from reelgraph.streaming.trending import interested_users, update_trending
+from reelgraph.session import source_path
+from reelgraph.sources.tables import USER_ACTIONS_SCHEMA, read_table
+from reelgraph.streaming.trending import interested_users, stream_trending_titles, update_trending
 
 
 @pytest.mark.parametrize("files", [1, 5])
@@ -49,3 +51,14 @@ def test_a_count_that_ran_before_is_written_again(spark, sf001, scratch):
         if os.path.exists(f"{state}/checkpoint/commits/{name}"):
             os.remove(f"{state}/checkpoint/commits/{name}")
     assert sorted(map(tuple, update_trending(spark, source, state).collect())) == before
+
+
+def test_many_small_files_are_one_batch(spark, scratch):
+    # Made-up actions, one a file.
+    data_dir = f"{scratch}/many-files"
+    at = dt.datetime(2026, 5, 1)
+    rows = [(k, at, f"user{k}", "like", "A", None, None) for k in range(6)]
+    spark.createDataFrame(rows, USER_ACTIONS_SCHEMA).repartition(6, "action_id").write.option("maxRecordsPerFile", 1).parquet(f"{data_dir}/user_actions.parquet")
+    assert [tuple(r)[1:] for r in stream_trending_titles(spark, data_dir).collect()] == [(1, "A", 6)]
+    counts = spark.read.parquet(source_path(spark, data_dir, "streams", "trending") + "/counts")
+    assert [r.batch for r in counts.select("batch").distinct().collect()] == [0]
