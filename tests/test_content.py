@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +34,17 @@ def test_tfidf_on_odd_texts(spark):
             assert got[key] == pytest.approx(v, rel=1e-9)
 
 
+def test_bigrams_split_a_long_text_once(spark, capsys):
+    words = [f"w{i % 700}" for i in range(5000)]
+    texts = spark.createDataFrame([(1, " ".join(words)), (2, "alone"), (3, None)], "movie_id long, text string")
+    counts = text.term_counts(texts, ngrams=2)
+    counts.explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
+    expected = Counter(words) + Counter(f"{a} {b}" for a, b in zip(words, words[1:]))
+    assert {r.term: r.tf for r in counts.where("movie_id = 1").collect()} == expected
+    assert [tuple(r) for r in counts.where("movie_id > 1").collect()] == [(2, "alone", 1)]
+
+
 @pytest.fixture(scope="module")
 def real_inputs(spark, sf01):
     cat = catalog_jobs.clean_catalog(spark, sf01).checkpoint()
