@@ -12,6 +12,7 @@ from reelgraph.functions.text import ENGLISH_STOP_WORDS
 from reelgraph.operators import content, text
 from reelgraph.plans import catalog as catalog_jobs
 from reelgraph.plans import content as content_jobs
+from reelgraph.plans import shelves as shelf_jobs
 from reelgraph.plans import users
 from tests import bruteforce as bf
 
@@ -77,6 +78,12 @@ def test_batch_content_recommendations_match_bruteforce(spark, sf01, real_inputs
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in ranks.values())
 
 
+def test_content_jobs_replay_the_log_once(spark, sf001, capsys):
+    for job in (content_jobs.recommend_content_enhanced, content_jobs.recommend_content_reranked, shelf_jobs.recommend_union_hybrid):
+        job(spark, sf001).explain()
+        assert "user_name" not in capsys.readouterr().out
+
+
 def test_similar_items_match_bruteforce(spark, sf01, real_inputs):
     cat, _seeds, _texts, _by_user = real_inputs
     meta = {r.movie_id: r.text for r in text.content_text(cat, "metadata").collect()}
