@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from reelgraph.operators.similarity import blocked_top_k
+from reelgraph.operators.similarity import _bar, _Best, blocked_top_k
 
 
 def _rows(mat, keys, feature_names):
@@ -171,3 +171,20 @@ def test_rows_travel_a_few_times_whatever_the_number_of_blocks(spark):
     walk(plan.executedPlan())
     # With 100 blocks on each side, a row for every entry and block would make 200,000.
     assert 0 < max(sent) <= 10 * 400
+
+
+def test_best_scores_of_many_blocks_with_ties():
+    draw = np.random.default_rng(3)
+    score = np.round(draw.random((40, 900)), 2)  # many ties
+    k = np.arange(40) % 5 + 1
+    best = _Best(40, k, 0.5)
+    for first in range(0, 900, 300):
+        # Each second block comes as a transposed matrix.
+        part = score[:, first : first + 300]
+        best.add(np.asfortranarray(part) if first == 300 else np.ascontiguousarray(part), first)
+    rows, cols, found = best.all()
+    expected = {(r, c) for r in range(40) for c in np.lexsort((np.arange(900), -score[r]))[: k[r]]}
+    assert set(zip(rows.tolist(), cols.tolist())) == {(r, int(c)) for r, c in expected} and len(rows) == k.sum()
+    assert (found == score[rows, cols]).all()
+    # One pass leaves few scores to sort.
+    assert np.count_nonzero(score >= _bar(score, np.full(40, 3))[:, None]) < score.size / 20
