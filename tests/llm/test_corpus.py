@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from reelgraph.llm.jaccard import similar_texts
 from reelgraph.llm.jobs import added_tokens, pseudonym_key
 from reelgraph.llm.language import identify_languages
 from reelgraph.llm.lines import remove_repeated_lines, repeated_lines
-from reelgraph.llm.lm import score_texts
+from reelgraph.llm.lm import SLICE, _slices, score_texts, seat_contexts
 from reelgraph.llm.packing import _Index, pack_documents
 from reelgraph.llm.pieces import sample_pieces
 from reelgraph.llm.pseudonyms import replace_personal
@@ -250,6 +251,40 @@ def test_likelihoods_count_as_stated(docs, empty):
     assert score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_likelihoods_depend_on_the_order_of_words(spark):
+    # Texts made up for the test: each word has two that may follow it.
+    drawn, texts = random.Random(5), []
+    for _ in range(60):
+        word, text = drawn.randrange(100), []
+        for _ in range(200):
+            text.append(f"w{word}")
+            word = (word * 7 + drawn.choice((1, 2))) % 100
+        texts.append(text)
+    rows = [(k, " ".join(t)) for k, t in enumerate(texts)] + [(100 + k, " ".join(drawn.sample(t, 200))) for k, t in enumerate(texts[:10])]
+    scored = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id").between(10, 99))
+    found = {r.doc_id: r for r in scored.collect()}
+    for k in range(10):
+        assert found[k].base_score == pytest.approx(found[100 + k].base_score)
+        assert found[k].score > found[100 + k].score + 100
+
+
+def test_chances_after_two_words_add_up_to_one():
+    drawn = np.random.default_rng(6)
+    first, word = (x.ravel() for x in np.meshgrid(np.arange(5), np.arange(40)))
+    counts = drawn.integers(0, 9, 200) * drawn.integers(0, 2, 200)
+    own, rest, words, tables = seat_contexts(np.full(200, 3, np.uint32), first.astype(np.uint32), word.astype(np.uint64), counts)
+    for k in range(5):
+        assert len(set(rest[first == k])) == 1
+        assert own[first == k].sum() + rest[first == k][0] == pytest.approx(1, abs=1e-5)
+    assert set(words) == set(word[counts > 0]) and tables.min() >= 1
+
+
+def test_training_texts_are_split_a_few_at_a_time():
+    texts = ["a" * (SLICE // 4), None, ""] * 20
+    parts = list(_slices(pa.array(texts)))
+    assert sum(parts, []) == texts and all(sum(len(t or "") for t in part) <= SLICE for part in parts)
+
+
 def test_learned_operators_on_held_out_documents(spark, sf01, docs, empty):
     whole, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
     learn = F.col("doc_id") % 4 != 2
