@@ -168,3 +168,16 @@ def test_mark_needs_to_watch_and_clear_keeps_ratings(spark):
     assert [(x.title, x.rating, x.watched) for x in r] == [("X", 3.0, True)]
     marks = state.watched_ratings(acts).collect()
     assert [(m.rating, m.review) for m in marks] == [(3.0, "great")]
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_lists_need_one_shuffle_and_no_removal_of_copies(spark, seed):
+    rows = random_log(seed)
+    expected, _, _ = simulate(STORED, as_dicts(rows))
+    stored = spark.createDataFrame(STORED, "user_key string, list string, pos int, title string")
+    log = state.known_actions(spark.createDataFrame(rows, USER_ACTIONS_SCHEMA))
+    final = state.apply_user_actions(log, stored).select("user_key", "list", "title", "pos")
+    assert {tuple(r) for r in final.collect()} == expected
+    titles = state.title_states(state.watchlist_events(log, stored))
+    plan = titles._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
