@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+from reelgraph.operators.catalog import clean_catalog
 from reelgraph.sources.tables import read_catalog_csv, read_ratings_csv, read_table
 from reelgraph.sources.user_files import rating_entries
 
@@ -45,3 +46,9 @@ def test_a_repeated_key_counts_with_its_last_value(spark):
     files = spark.createDataFrame(rows, "path string, body string, modified timestamp")
     found = {r.title: r.rating for r in rating_entries(files).collect()}
     assert found == {"Up": 5.0, "Heat": 4.0}
+
+
+def test_whole_credits_stay_below_the_join(spark, sf001):
+    catalog = clean_catalog(read_table(spark, sf001, "movies"), read_table(spark, sf001, "credits"))
+    above = catalog._jdf.queryExecution().optimizedPlan().toString().split("Join ")[0]
+    assert "director#" in above and "crew#" not in above and "cast#" not in above
