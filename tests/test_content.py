@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelgraph.functions.text import ENGLISH_STOP_WORDS
 from reelgraph.operators import content, text
+from reelgraph.operators.collaborative import user_neighbours
 from reelgraph.plans import catalog as catalog_jobs
 from reelgraph.plans import content as content_jobs
 from reelgraph.plans import shelves as shelf_jobs
@@ -191,3 +192,11 @@ def test_recommend_taste_matches_bruteforce(spark, sf01, real_inputs):
             if s > 0:
                 scores[m] = s
         assert got.get(user, []) == [m for m, _ in bf.top(scores, 10)], user
+
+
+def test_finished_lists_hold_no_shuffle(spark):
+    seen = spark.createDataFrame([(f"u{u}", m) for u in range(4) for m in range(u + 1)], "user_key string, movie_id long")
+    terms = spark.createDataFrame([(m, t, 0.5) for m in range(9) for t in "abcd"], "movie_id long, term string, weight double")
+    for lists in (content.recommend_content(seen, terms, 3), user_neighbours(seen, 3)):
+        assert "Exchange" not in lists._jdf.queryExecution().executedPlan().toString()
+        assert lists.groupBy("user_key").count().where("count = 3").count() == 4
